@@ -1,0 +1,45 @@
+"""Dense, rising surrogate ids without a global window.
+
+Rows are range-partitioned and sorted on the ordering key, tagged with
+``monotonically_increasing_id`` (partition index in the high bits, position in
+the low 33 bits), and materialised through the checkpoint folder so the count
+job and the numbering job see the same partitions.  Per-partition row counts
+(one number per partition) give each partition's offset.  Every step is
+distributed; the driver only sees one count per partition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_LOW_BITS = (1 << 33) - 1
+
+
+def add_surrogate_id(df: DataFrame, order_by: list[str], start: int = 1,
+                     id_col: str = "id", partitions: int | None = None) -> DataFrame:
+    """Adds ``id_col`` numbering rows ``start, start+1, ...`` in ``order_by`` order.
+
+    The key must be unique for the numbering to be fully determined; it then does
+    not depend on partitioning.  An input column already named ``id_col`` is
+    renamed ``source_<id_col>``.
+    """
+    if id_col in df.columns:
+        df = df.withColumnRenamed(id_col, f"source_{id_col}")
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+              .withColumn("_mid", F.monotonically_increasing_id())).checkpoint()
+    counts = (tagged.groupBy(F.shiftright("_mid", 33).alias("p")).agg(F.count("*").alias("n"))
+              .collect())
+    offsets: dict[int, int] = {}
+    running = start
+    for row in sorted(counts, key=lambda r: r["p"]):
+        offsets[row["p"]] = running
+        running += row["n"]
+    if not offsets:
+        return tagged.drop("_mid").withColumn(id_col, F.lit(None).cast("bigint")).select(id_col, *df.columns)
+    keys = sorted(offsets)
+    offset_map = F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(offsets[k]))])
+    ids = (F.element_at(offset_map, F.shiftright("_mid", 33))
+           + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).cast("bigint")
+    return tagged.select(ids.alias(id_col), *df.columns)
