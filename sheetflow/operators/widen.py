@@ -69,3 +69,10 @@ def kind_columns(rows: DataFrame, names: list[str]) -> DataFrame:
     """Per name, the cell kind (tinyint) in the same layout as ``widen``."""
     return rows.select(*[F.get(F.col("kinds"), F.array_position(F.col("columns"), F.lit(n)).cast("int") - 1)
                          .alias(n) for n in names])
+
+
+def header_pairs(rows: DataFrame, rule: str, name: str) -> DataFrame:
+    """Distinct ``(raw, <name>)`` pairs of the headers in ``rows`` under ``rule`` (``fold`` or ``slug``)."""
+    layouts = normalize_headers(rows.select("header").where(F.col("header").isNotNull()).distinct(), rule)
+    return (layouts.select(F.explode(F.arrays_zip("header", "columns")).alias("p"))
+            .select(F.col("p.header").alias("raw"), F.col("p.columns").alias(name)).distinct())

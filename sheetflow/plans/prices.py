@@ -236,15 +236,9 @@ def drop_blank_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.where(F.exists("cells", lambda x: x.isNotNull())).select("path", "sheet_index", "row_number")
 
 
-def _header_pairs(rows: DataFrame, rule: str, name: str) -> DataFrame:
-    layouts = widen.normalize_headers(rows.select("header").where(F.col("header").isNotNull()).distinct(), rule)
-    return (layouts.select(F.explode(F.arrays_zip("header", "columns")).alias("p"))
-            .select(F.col("p.header").alias("raw"), F.col("p.columns").alias(name)).distinct())
-
-
 def fold_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw price header with its folded column name."""
-    return _header_pairs(W.data_rows(decoded_rows(spark, tables_dir)), "fold", "folded")
+    return widen.header_pairs(W.data_rows(decoded_rows(spark, tables_dir)), "fold", "folded")
 
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,8 +138,26 @@ class JdbcTables:
         finally:
             conn.close()
 
+    def column_type(self, dtype: T.DataType) -> str:
+        """The column type Spark's JDBC dialect for this database uses for ``dtype``.
+
+        Spark binds values (and nulls) with the same mapping when it appends, so
+        columns added here accept its inserts.
+        """
+        jvm = self.spark.sparkContext._jvm
+        jdbc = jvm.org.apache.spark.sql.jdbc
+        spark_type = jvm.org.apache.spark.sql.types.DataType.fromJson(dtype.json())
+        found = jdbc.JdbcDialects.get(self.url).getJDBCType(spark_type)
+        if found.isDefined():
+            return found.get().databaseTypeDefinition()
+        common = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils.getCommonJDBCType(spark_type)
+        if common.isDefined():
+            return common.get().databaseTypeDefinition()
+        raise TypeError(f"no JDBC column type for {dtype.simpleString()}")
+
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, _dq(table), properties=self.properties)
+        return (self.spark.read.option("preferTimestampNTZ", "true")
+                .jdbc(self.url, _dq(table), properties=self.properties))
 
     def exists(self, table: str) -> bool:
         try:
@@ -156,14 +174,14 @@ class JdbcTables:
         for f in schema.fields:
             if f.name in have or f.name in skip:
                 continue
-            self._execute(f"ALTER TABLE {_dq(table)} ADD COLUMN {_dq(f.name)} {_jdbc_type(f.dataType)}")
+            self._execute(f"ALTER TABLE {_dq(table)} ADD COLUMN {_dq(f.name)} {self.column_type(f.dataType)}")
             added.append(f.name)
         return added
 
     def create_if_absent(self, table: str, schema: T.StructType) -> None:
         if self.exists(table):
             return
-        cols = ", ".join(f"{_dq(f.name)} {_jdbc_type(f.dataType)}" for f in schema.fields)
+        cols = ", ".join(f"{_dq(f.name)} {self.column_type(f.dataType)}" for f in schema.fields)
         self._execute(f"CREATE TABLE {_dq(table)} ({cols})")
 
     def append(self, df: DataFrame, table: str, batchsize: int = 10_000) -> None:
@@ -176,16 +194,3 @@ def _dq(name: str) -> str:
         raise ValueError(f"identifier {name!r} is too long for a JDBC database")
     return '"' + name.replace('"', '""') + '"'
 
-
-def _jdbc_type(dtype: T.DataType) -> str:
-    if isinstance(dtype, T.LongType):
-        return "BIGINT"
-    if isinstance(dtype, T.IntegerType):
-        return "INTEGER"
-    if isinstance(dtype, T.DoubleType):
-        return "DOUBLE PRECISION"
-    if isinstance(dtype, T.BooleanType):
-        return "BOOLEAN"
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return "TIMESTAMP"
-    return "VARCHAR(32672)"
