@@ -21,6 +21,76 @@ from sheetflow.sources import transport
 from sheetflow.sources.inputs import input_table
 
 
+# Reference SQL (DuckDB dialect) over the raw input tables, used to test the reports below.
+URL_BASENAME_SQL = """
+SELECT DISTINCT url, regexp_extract(url, '[^/]*$') AS file_name
+FROM http_responses
+"""
+
+FETCH_HEALTH_BY_HOST_SQL = """
+SELECT lower(nullif(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1), '')) AS host,
+       CAST(requested_at AS DATE) AS day,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE status = 200) AS ok,
+       count(*) FILTER (WHERE status = 304) AS not_modified,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       count(*) FILTER (WHERE status IS NULL) AS failed,
+       count(DISTINCT url) AS distinct_urls,
+       quantile_cont(elapsed_ms, 0.5) AS median_ms
+FROM http_responses
+GROUP BY 1, 2
+"""
+
+LANDED_INTEGRITY_CHECK_SQL = """
+WITH listing AS (
+    SELECT DISTINCT path, year, file_name, size_bytes FROM landed_files
+), served AS (
+    SELECT l.path, octet_length(r.body) AS served_size
+    FROM listing l
+    JOIN http_responses r
+      ON r.status = 200 AND r.body IS NOT NULL
+     AND suffix(r.url, '/' || l.year || '/' || l.file_name)
+    QUALIFY row_number() OVER (PARTITION BY l.path ORDER BY r.requested_at, r.response_id) = 1
+)
+SELECT l.path, l.size_bytes, s.served_size,
+       CASE WHEN l.size_bytes = 0 THEN 'empty'
+            WHEN s.served_size IS NULL THEN 'unserved'
+            WHEN s.served_size <> l.size_bytes THEN 'mismatch'
+            ELSE 'ok' END AS status
+FROM listing l LEFT JOIN served s USING (path)
+"""
+
+POLL_SAVINGS_SQL = """
+WITH polled AS (
+    SELECT url, status, body,
+           row_number() OVER (PARTITION BY url ORDER BY requested_at, response_id) AS rn
+    FROM http_responses
+), changes AS (
+    SELECT url, count(*) FILTER (WHERE prev_rn IS NULL OR prev_body IS DISTINCT FROM body) AS changes
+    FROM (SELECT url, body,
+                 lag(rn) OVER w AS prev_rn, lag(body) OVER w AS prev_body
+          FROM polled WHERE status = 200
+          WINDOW w AS (PARTITION BY url ORDER BY rn))
+    GROUP BY url
+), saved AS (
+    SELECT url, sum(CASE WHEN status = 304 THEN coalesce(prev_ok.size, 0) ELSE 0 END) AS saved_bytes
+    FROM (SELECT url, status,
+                 last_value(CASE WHEN status = 200 THEN {'size': octet_length(body)} END IGNORE NULLS)
+                     OVER (PARTITION BY url ORDER BY rn
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_ok
+          FROM polled)
+    GROUP BY url
+)
+SELECT p.url, count(*) AS polls, count(*) FILTER (WHERE p.status = 304) AS not_modified,
+       coalesce(any_value(c.changes), 0) AS changes,
+       CAST(coalesce(any_value(s.saved_bytes), 0) AS BIGINT) AS saved_bytes
+FROM polled p LEFT JOIN changes c USING (url) LEFT JOIN saved s USING (url)
+GROUP BY p.url
+HAVING count(*) >= 2
+"""
+
+
 def _pages(spark, tables_dir):
     return input_table(spark, tables_dir, "index_pages")
 
@@ -197,8 +267,11 @@ def poll_savings(spark: SparkSession, tables_dir: str, bucket: str = "1 day") ->
     local = Window.partitionBy("url", "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     r = r.withColumn("prev_digest", F.last(F.when(is200, F.struct("digest")), ignorenulls=True).over(local)) \
          .withColumn("prev_size", F.last(F.when(is200, F.struct("size")), ignorenulls=True).over(local))
-    summary = (r.where(is200).groupBy("url", "bucket")
-               .agg(F.max_by(F.struct("digest", "size"), F.struct(*order)).alias("last200")))
+    # One summary row per (url, bucket), so buckets holding only 304 replies still
+    # receive the body carried from an earlier bucket.
+    summary = (r.groupBy("url", "bucket")
+               .agg(F.max_by(F.struct("digest", "size"),
+                             F.when(is200, F.struct(*order))).alias("last200")))
     carry_w = Window.partitionBy("url").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select("url", "bucket", F.last("last200", ignorenulls=True).over(carry_w).alias("carry"))
     full = r.join(carry, ["url", "bucket"], "left")
