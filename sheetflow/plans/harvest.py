@@ -58,7 +58,14 @@ def harvest(spark: SparkSession, index_pages: DataFrame, responses: DataFrame,
     ``max_batches`` bounds how many commits this run makes (a time-boxed run).
     A later run skips everything already landed, so it resumes where this stopped.
     """
-    links = price_links(index_pages)
+    return harvest_links(spark, price_links(index_pages), responses, listing, landed_root,
+                         batches, max_batches)
+
+
+def harvest_links(spark: SparkSession, links: DataFrame, responses: DataFrame,
+                  listing: DataFrame, landed_root: str, batches: int = 1,
+                  max_batches: int | None = None) -> HarvestRun:
+    """:func:`harvest` starting from resolved price links (``price_links`` rows)."""
     remaining = L.skip_landed(links, held_targets(spark, listing, landed_root))
     remaining = remaining.checkpoint()
     fetched = transport.fetch(remaining, responses, with_body=False).checkpoint()

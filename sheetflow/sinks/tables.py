@@ -43,7 +43,7 @@ class TableSpace:
         return f"{q(self.database)}.{q(table)}"
 
     def exists(self, table: str) -> bool:
-        return _CATALOG_NAME.match(table) is not None and self.spark.catalog.tableExists(table, self.database)
+        return _CATALOG_NAME.match(table) is not None and self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
