@@ -20,6 +20,98 @@ OUTLIER_MADS = 5.0
 TOP_K = 5
 
 
+# Reference SQL (DuckDB dialect) of the reports, over the loaded price table as
+# view ``load_prices``; tests compare each report with it.
+WEEKLY_STATE_PRODUCT_PRICE_SQL = """
+SELECT data_inicial, estado, produto, avg(preco_medio_revenda) AS avg_price,
+       count(DISTINCT _path) AS files, count(*) AS observations
+FROM load_prices
+WHERE _sheet = 'ESTADOS' AND data_inicial IS NOT NULL AND estado IS NOT NULL
+  AND produto IS NOT NULL AND preco_medio_revenda IS NOT NULL
+GROUP BY data_inicial, estado, produto
+"""
+
+PRICE_CHANGE_WEEK_OVER_WEEK_SQL = """
+WITH weekly AS (""" + WEEKLY_STATE_PRODUCT_PRICE_SQL + """)
+SELECT estado, produto, data_inicial, avg_price,
+       lag(data_inicial) OVER w AS prev_week, lag(avg_price) OVER w AS prev_price,
+       avg_price - lag(avg_price) OVER w AS change,
+       (avg_price - lag(avg_price) OVER w) / lag(avg_price) OVER w AS pct_change
+FROM weekly
+WINDOW w AS (PARTITION BY estado, produto ORDER BY data_inicial)
+"""
+
+LATEST_PRICE_PER_MUNICIPALITY_SQL = """
+WITH m AS (
+    SELECT estado, municipio, produto, data_inicial, preco_medio_revenda AS price
+    FROM load_prices
+    WHERE _sheet = 'MUNICIPIOS' AND estado IS NOT NULL AND municipio IS NOT NULL
+      AND produto IS NOT NULL AND data_inicial IS NOT NULL AND preco_medio_revenda IS NOT NULL
+), latest AS (
+    SELECT estado, municipio, produto, max(data_inicial) AS last_week FROM m GROUP BY ALL
+)
+SELECT l.estado, l.municipio, l.produto, l.last_week, avg(m.price) AS last_price, count(*) AS reports
+FROM latest l JOIN m USING (estado, municipio, produto)
+WHERE m.data_inicial = l.last_week
+GROUP BY ALL
+"""
+
+CHEAPEST_MUNICIPALITIES_SQL = """
+WITH places AS (
+    SELECT data_inicial, produto, estado, municipio, min(preco_medio_revenda) AS price
+    FROM load_prices
+    WHERE _sheet = 'MUNICIPIOS' AND preco_medio_revenda IS NOT NULL
+      AND municipio IS NOT NULL AND data_inicial IS NOT NULL
+    GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY data_inicial, produto
+                                 ORDER BY price, estado NULLS FIRST, municipio) AS rank
+    FROM places
+)
+SELECT data_inicial, produto, CAST(rank AS INTEGER) AS rank, estado, municipio, price
+FROM ranked WHERE rank <= 5
+"""
+
+PRICE_BAND_VIOLATIONS_SQL = """
+SELECT id, _path, _sheet, _row,
+       CASE WHEN preco_minimo_revenda > preco_maximo_revenda THEN 'inverted' ELSE 'outside' END AS reason
+FROM load_prices
+WHERE preco_medio_revenda IS NOT NULL AND preco_minimo_revenda IS NOT NULL
+  AND preco_maximo_revenda IS NOT NULL
+  AND (preco_minimo_revenda > preco_maximo_revenda
+       OR preco_medio_revenda < preco_minimo_revenda OR preco_medio_revenda > preco_maximo_revenda)
+"""
+
+DUPLICATE_PRICE_OBSERVATIONS_SQL = """
+SELECT _sheet, data_inicial, estado, municipio, produto, count(*) AS copies,
+       count(DISTINCT _path) AS files, count(DISTINCT preco_medio_revenda) <= 1 AS same_price
+FROM load_prices
+WHERE data_inicial IS NOT NULL AND produto IS NOT NULL
+GROUP BY _sheet, data_inicial, estado, municipio, produto
+HAVING count(*) > 1
+"""
+
+PRICE_OUTLIERS_SQL = """
+WITH m AS (
+    SELECT id, data_inicial, produto, preco_medio_revenda AS price
+    FROM load_prices
+    WHERE _sheet = 'MUNICIPIOS' AND preco_medio_revenda IS NOT NULL AND data_inicial IS NOT NULL
+), centre AS (
+    SELECT data_inicial, produto, median(price) AS median FROM m GROUP BY ALL
+), dev AS (
+    SELECT m.*, c.median, abs(m.price - c.median) AS d
+    FROM m JOIN centre c
+      ON m.data_inicial = c.data_inicial AND m.produto IS NOT DISTINCT FROM c.produto
+), spread AS (
+    SELECT data_inicial, produto, median(d) AS mad FROM dev GROUP BY ALL
+)
+SELECT dev.id, dev.data_inicial, dev.produto, dev.price, dev.median, s.mad,
+       (dev.price - dev.median) / s.mad AS score
+FROM dev JOIN spread s
+  ON dev.data_inicial = s.data_inicial AND dev.produto IS NOT DISTINCT FROM s.produto
+WHERE s.mad > 0 AND dev.d > 5 * s.mad
+"""
+
 def _sheet(spark, tables_dir, sheet: str) -> DataFrame:
     return price_rows(spark, tables_dir).where(F.col("_sheet") == sheet)
 
