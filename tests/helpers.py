@@ -24,7 +24,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        # 12 significant digits: sums taken in another order differ only beyond that.
+        return float(f"{v:.12g}")
     if isinstance(v, (pd.Timestamp,)):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (bytes, str)):
@@ -54,4 +55,10 @@ def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
     want = rows_of(expected, columns)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"row {g} != expected {w}"
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"row {g} != expected {w}"
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
