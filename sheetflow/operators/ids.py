@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetflow.operators.cleaning import q
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -37,9 +39,9 @@ def add_surrogate_id(df: DataFrame, order_by: list[str], start: int = 1,
         offsets[row["p"]] = running
         running += row["n"]
     if not offsets:
-        return tagged.drop("_mid").withColumn(id_col, F.lit(None).cast("bigint")).select(id_col, *df.columns)
+        return tagged.drop("_mid").withColumn(id_col, F.lit(None).cast("bigint")).select(id_col, *[F.col(q(c)) for c in df.columns])
     keys = sorted(offsets)
     offset_map = F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(offsets[k]))])
     ids = (F.element_at(offset_map, F.shiftright("_mid", 33))
            + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).cast("bigint")
-    return tagged.select(ids.alias(id_col), *df.columns)
+    return tagged.select(ids.alias(id_col), *[F.col(q(c)) for c in df.columns])

@@ -1,0 +1,27 @@
+"""Dense ids: a brute-force numbering of the same rows, with awkward column names."""
+
+from __future__ import annotations
+
+from sheetflow.operators.ids import add_surrogate_id
+
+
+def test_ids_are_dense_and_follow_the_key(spark):
+    rows = [(f"f{i % 7}", i % 3, i, None if i % 5 == 0 else f"v{i}") for i in range(200)]
+    df = spark.createDataFrame(rows, "_path string, _sheet_index int, _row int, `produto.1` string")
+    got = add_surrogate_id(df.repartition(5), ["_path", "_sheet_index", "_row"], start=41, partitions=4)
+    assert got.columns == ["id", "_path", "_sheet_index", "_row", "produto.1"]
+    want = sorted(rows, key=lambda r: (r[0], r[1], r[2]))
+    assert [tuple(r)[1:] for r in got.orderBy("id").collect()] == want
+    assert [r["id"] for r in got.orderBy("id").collect()] == list(range(41, 241))
+
+
+def test_existing_id_column_is_kept_under_another_name(spark):
+    df = spark.createDataFrame([(9, "b"), (8, "a")], "id long, k string")
+    got = add_surrogate_id(df, ["k"])
+    assert got.columns == ["id", "source_id", "k"]
+    assert [tuple(r) for r in got.orderBy("id").collect()] == [(1, 8, "a"), (2, 9, "b")]
+
+
+def test_empty_input_gives_no_rows(spark):
+    df = spark.createDataFrame([], "k string")
+    assert add_surrogate_id(df, ["k"]).count() == 0
