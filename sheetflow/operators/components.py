@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``nodes`` (column ``node``).
 
     ``memberships`` has columns ``node, key``; memberships of unknown nodes are ignored.
+    Labels only decrease, so the rounds end; their number is bounded by the
+    longest shortest path inside a component.
     """
     members = memberships.join(nodes, "node", "left_semi").select("node", "key").distinct().checkpoint()
     label = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = members.join(label, "node").groupBy("key").agg(F.min("label").alias("kl"))
         offer = members.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("offer"))
         updated = (label.join(offer, "node", "left")
@@ -32,4 +34,3 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
         label = updated.select("node", "label")
         if not moved:
             return label.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
