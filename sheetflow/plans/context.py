@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from typing import TypeVar
+from typing import TypeVar, cast
 
 from pyspark.sql import SparkSession
 
@@ -25,4 +25,4 @@ def stored(spark: SparkSession, key: tuple, build: Callable[[], T]) -> T:
     with _LOCK:
         if full not in _STORE:
             _STORE[full] = build()
-        return _STORE[full]  # type: ignore[return-value]
+        return cast(T, _STORE[full])
