@@ -71,7 +71,8 @@ def harvest_links(spark: SparkSession, links: DataFrame, responses: DataFrame,
     fetched = transport.fetch(remaining, responses, with_body=False).checkpoint()
     winners = L.first_link_per_file(remaining, fetched)
     chosen = winners.join(fetched.select("url", "response_id"), "url")
-    bodies = transport.bodies_of(chosen, responses).withColumnRenamed("body", "content")
+    bodies = chosen.join(responses.select("response_id", F.col("body").alias("content")),
+                         "response_id")
     bucket = F.pmod(F.xxhash64("year", "file_name"), F.lit(batches))
     to_land = bodies.select("year", "file_name", "url", "content", bucket.alias("_batch"))
     to_land = to_land.checkpoint()

@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NO_RESPONSE = "no response"
-# Up to this many chosen attempts, their ids are pushed into the response scan as
-# an IN filter, so Parquet row groups holding none of them are skipped unread.
-MAX_PUSHED_IDS = 50_000
 
 
 def downloadable(responses: DataFrame) -> DataFrame:
@@ -62,19 +59,3 @@ def fetch_report(fetched: DataFrame) -> DataFrame:
         "url", "status", "ok",
         F.length("body").cast("bigint").alias("size_bytes"),
         F.md5("body").alias("content_md5"), "error")
-
-
-def bodies_of(chosen: DataFrame, responses: DataFrame, max_pushed: int = MAX_PUSHED_IDS) -> DataFrame:
-    """``chosen`` (with ``response_id``) joined with the ``body`` of each of its attempts.
-
-    Bodies are most of the bytes of a response table.  When at most ``max_pushed``
-    distinct attempts are chosen (counted first), their ids filter the scan itself,
-    so only row groups that hold a chosen attempt are read; above that the plain
-    join reads every body once.
-    """
-    ids = chosen.select("response_id").distinct().where(F.col("response_id").isNotNull())
-    scan = responses.select("response_id", "body")
-    if ids.count() <= max_pushed:
-        wanted = [r[0] for r in ids.collect()]
-        scan = scan.where(F.col("response_id").isin(wanted))
-    return chosen.join(scan, "response_id")
