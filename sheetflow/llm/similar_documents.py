@@ -29,7 +29,8 @@ from sheetflow.llm.text_arrays import U64, mix, pieces, shingles, utf8
 from sheetflow.operators.components import connected_components
 
 COORDINATES = 128
-MAX_DEPTH = 4
+#: Texts that share a passage but little else seldom share two sampled tokens, so buckets start there.
+MIN_DEPTH, MAX_DEPTH = 2, 4
 #: How far below the threshold a sketch may estimate a pair that is still compared exactly:
 #: four standard deviations at 128 coordinates.
 SLACK = 0.14
@@ -141,7 +142,10 @@ def _sketched(threshold: float, runs: int) -> Callable:
                 filled = np.diff(first) > 0
                 rows, paths = [], []
                 for seed in seeds:
-                    row, path = sampled(np.full(hi - lo, seed), drawn, threshold)
+                    row, path = np.arange(hi - lo), np.full(hi - lo, seed)
+                    for _ in range(MIN_DEPTH):
+                        longer, path = sampled(path, drawn[row], threshold)
+                        row = row[longer]
                     rows.append(row[filled[row]])
                     paths.append(path[filled[row]])
                 row, path = np.concatenate(rows), np.concatenate(paths)
@@ -265,7 +269,7 @@ def similarity_classes(docs: DataFrame, threshold: float = 0.8, recall: float =
 
     active = single.select("row", F.explode("paths").alias("path"))
     buckets = None
-    for depth in range(1, MAX_DEPTH + 1):
+    for depth in range(MIN_DEPTH, MAX_DEPTH + 1):
         sizes = active.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         sized = store(active.join(sizes, "path"), f"paths-{depth}")
         done = sized if depth == MAX_DEPTH else sized.where(F.col("size") <= bucket_size)
