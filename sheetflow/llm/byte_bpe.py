@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetflow.llm.storage import documents
+from sheetflow.llm.text_arrays import pieces, utf8
 
 #: How texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -100,7 +102,7 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class Encoded(dict):
     """Ids of the pre-tokens seen of late, as bytes; at most twice ``size`` are held."""
 
-    def __init__(self, ranks: dict[bytes, int], size: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], size: int = 80_000):
         super().__init__()
         self._ranks, self._size, self._older = ranks, size, {}
 
@@ -143,30 +145,29 @@ class Vocabulary:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-class ByteBpe:
-    """Encodes and decodes columns by the rank file ``path``, which is read once on the driver."""
+def with_ids(docs: DataFrame, path: str, decoded: bool = False) -> DataFrame:
+    """``docs`` with ``ids``, the token ids of ``text`` as little-endian unsigned 32-bit integers.
 
-    def __init__(self, spark: SparkSession, path: str):
-        with open(path, "rb") as file:
-            content = spark.sparkContext.broadcast(file.read())
+    ``decoded`` adds the bytes that the ids stand for.  A null text has no ids.  The rank file
+    ``path`` is read once, on the driver.  An existing column ``ids`` or ``decoded`` is replaced.
+    """
+    with open(path, "rb") as file:
+        content = docs.sparkSession.sparkContext.broadcast(file.read())
+    added = ["ids", "decoded"] if decoded else ["ids"]
+    docs = docs.drop(*added)
 
-        def encode(texts: pa.Array) -> pa.Array:
-            own = Vocabulary.of(content.value)
-            return pa.array((own.encode(t.as_py() or "") for t in texts), pa.binary())
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Vocabulary.of(content.value)
+        for batch in batches:
+            _, offsets = utf8(batch["text"])
+            for lo, hi in pieces(offsets, 2 << 20):
+                part = batch.slice(lo, hi - lo)
+                ids = [own.encode(text.as_py() or "") for text in part["text"]]
+                found = [ids, [own.decode(i) for i in ids]] if decoded else [ids]
+                yield pa.record_batch([*part.columns, *(pa.array(f, pa.binary()) for f in found)],
+                                      [*part.schema.names, *added])
 
-        def decode(ids: pa.Array) -> pa.Array:
-            own = Vocabulary.of(content.value)
-            return pa.array((own.decode(i.as_py() or b"") for i in ids), pa.binary())
-
-        self._encode, self._decode = F.arrow_udf(encode, T.BinaryType()), F.arrow_udf(decode, T.BinaryType())
-
-    def encode(self, text: Column) -> Column:
-        """Token ids as little-endian unsigned 32-bit integers; a null text has none."""
-        return self._encode(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that the ids stand for."""
-        return self._decode(ids)
+    return docs.mapInArrow(task, T.StructType([*docs.schema.fields, *(T.StructField(n, T.BinaryType()) for n in added)]))
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -174,15 +175,12 @@ def rank_file(folder: str | None = None) -> str:
 
 
 def encoded_documents(docs: DataFrame, path: str) -> DataFrame:
-    """``docs`` with ``n_tokens`` and ``ids``, the token ids of the whole text."""
-    ids = ByteBpe(docs.sparkSession, path).encode(F.col("text"))
-    return docs.withColumn("ids", ids).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """``docs`` with ``ids`` and ``n_tokens``, the token ids of the whole text."""
+    return with_ids(docs, path).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of their decoded bytes."""
-    bpe = ByteBpe(spark, rank_file())
-    encoded = documents(spark, tables_dir).select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    encoded = with_ids(documents(spark, tables_dir).select("doc_id", "text"), rank_file(), decoded=True)
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -31,7 +31,7 @@ from sheetflow.llm.storage import documents, store
 from sheetflow.llm.text_arrays import U64, SpanHashes, mix, pieces, utf8
 
 PIECE = 32
-#: Surroundings of one piece within a batch from which on its rows are spread over tasks.
+#: Surroundings of one piece within a block of texts from which on its rows are spread over tasks.
 MANY = 32
 RANK = ["doc", "row", "start"]
 
@@ -87,34 +87,38 @@ def _first_digits(length: int) -> Callable:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            found = []
-            for lo, hi in pieces(offsets):
-                part = offsets[lo:hi + 1]
-                runs = neighbour_runs(data[part[0]:part[-1]], part - part[0], length)
-                found.append({**runs, "text": runs["text"] + lo})
-            if not found:
-                continue
-            runs = {k: np.concatenate([f[k] for f in found]) for k in found[0]}
-            doc, row = (batch[k].to_numpy()[runs["text"]] for k in ("doc", "row"))
-            piece, around = runs["piece"].astype(U64), runs["around"].astype(U64)
-            known = np.where(later_ones([piece, around], [doc, row, runs["start"]]), REPEATS, OPEN)
-            rest = np.flatnonzero(known == OPEN)
-            value, place, count = np.unique(piece[rest], return_inverse=True, return_counts=True)
-            many = count > MANY
-            known[rest[many[place]]] = VARIED
-            route = np.where(known == OPEN, piece, mix(piece ^ mix(around + (known == REPEATS) * row.astype(U64))))
-            columns = {"route": route.view(np.int64), "piece": piece.view(np.int64), "around": around.view(np.int64),
-                       "doc": doc, "row": row, "start": runs["start"].astype(np.int32),
-                       "last": runs["last"].astype(np.int32), "known": known.astype(np.int8)}
-            yield pa.record_batch(columns)
-            marks = value[many].view(np.int64)
-            if len(marks):
-                blank = np.zeros(len(marks), np.int64)
-                yield pa.record_batch({**{k: blank.astype(v.dtype) for k, v in columns.items()}, "route": marks,
-                                       "piece": marks, "known": np.full(len(marks), MARKER, np.int8)})
+            for a, b in pieces(offsets, 8 << 20):
+                found = []
+                for lo, hi in pieces(offsets[a:b + 1]):
+                    part = offsets[a + lo:a + hi + 1]
+                    runs = neighbour_runs(data[part[0]:part[-1]], part - part[0], length)
+                    found.append({**runs, "text": runs["text"] + a + lo})
+                runs = {k: np.concatenate([f[k] for f in found]) for k in found[0]}
+                doc, row = (batch[k].to_numpy()[runs["text"]] for k in ("doc", "row"))
+                yield from _settled_first(runs, doc, row)
     return task
 
 
+def _settled_first(runs: dict[str, np.ndarray], doc: np.ndarray, row: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of one block of texts with what is known of them, and where they go."""
+    piece, around = runs["piece"].astype(U64), runs["around"].astype(U64)
+    known = np.where(later_ones([piece, around], [doc, row, runs["start"]]), REPEATS, OPEN)
+    rest = np.flatnonzero(known == OPEN)
+    value, place, count = np.unique(piece[rest], return_inverse=True, return_counts=True)
+    many = count > MANY
+    known[rest[many[place]]] = VARIED
+    route = np.where(known == OPEN, piece, mix(piece ^ mix(around + (known == REPEATS) * row.astype(U64))))
+    columns = {"route": route.view(np.int64), "piece": piece.view(np.int64), "around": around.view(np.int64),
+               "doc": doc, "row": row, "start": runs["start"].astype(np.int32),
+               "last": runs["last"].astype(np.int32), "known": known.astype(np.int8)}
+    yield pa.record_batch(columns)
+    marks = value[many].view(np.int64)
+    if len(marks):
+        blank = np.zeros(len(marks), np.int64)
+        yield pa.record_batch({**{k: blank.astype(v.dtype) for k, v in columns.items()}, "route": marks,
+                               "piece": marks, "known": np.full(len(marks), MARKER, np.int8)})
+
+
 def _second_digit(length: int) -> Callable:
     """Settles rows that are equal in both digits; ``open`` rows need the last digit."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
