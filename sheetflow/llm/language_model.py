@@ -186,6 +186,7 @@ class Model:
     least: int
     tokens: int
     distinct: int
+    texts: int
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
@@ -208,14 +209,13 @@ def fit(counts: DataFrame) -> Model:
     head = of_words.where(F.col("n") >= least).select("key", "n").toArrow()
     keys, n = head["key"].to_numpy(), head["n"].to_numpy()
     order = np.argsort(keys)
-    return Model(ContextTrie(levels, texts), keys[order], n[order], least, tokens, distinct)
+    return Model(ContextTrie(levels, texts), keys[order], n[order], least, tokens, distinct, texts)
 
 
 def _scored(model: Callable[[], Model]) -> Callable:
     """One row per text, and one for each of its words that is too rare for the frequent ones."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model()
-        ends = int(m.counts[m.keys == END_KEY].sum())
         for batch in batches:
             data, offsets = utf8(batch["text"])
             for lo, hi in pieces(offsets, BLOCK):
@@ -229,7 +229,7 @@ def _scored(model: Callable[[], Model]) -> Callable:
                 per_text = lambda values: np.bincount(block.word_text, values[block.word], n)
                 row = batch["row"].to_numpy()[lo:hi]
                 yield _rows(row, None, np.bincount(block.word_text, minlength=n) + 1,
-                            per_text(frequent.astype(float)) + (ends > 0), per_text(base) + m.base(np.array(ends)),
+                            per_text(frequent.astype(float)) + (m.texts > 0), per_text(base) + m.base(np.array(m.texts)),
                             score)
                 if m.least > 1:
                     rare = np.flatnonzero(~frequent[block.word])

@@ -92,10 +92,12 @@ class BoostedTrees:
     @classmethod
     def fit(cls, features: np.ndarray, label: np.ndarray, trees: int = 80, depth: int = 4, rate: float = 0.15,
             bins: int = 64, least: int = 10, shrink: float = 1.0) -> BoostedTrees:
-        """Boosts the log loss; a constant score comes out where only one label occurs."""
+        """Boosts the log loss.  Without rows, or with one label only, the score is constant."""
+        if not len(label):
+            return cls(0.0, np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)))
         edges = [np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1])) for column in features.T]
         binned = np.column_stack([np.searchsorted(e, c) for e, c in zip(edges, features.T)])
-        share = np.clip(label.mean() if len(label) else 0.5, 1e-3, 1 - 1e-3)
+        share = np.clip(label.mean(), 1e-3, 1 - 1e-3)
         start = float(np.log(share / (1 - share)))
         inner = 2**depth - 1
         out = cls(start, np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf), np.zeros((trees, inner + 1)))
