@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetflow.llm.storage import documents, store
-from sheetflow.llm.text_arrays import SPACE, U64, SpanHashes, pieces, utf8, words
+from sheetflow.llm.text_arrays import SPACE, U64, SpanHashes, mix, pieces, utf8, words
 
 ORDER = 6
 TRIE_SHARE = 2**21
@@ -83,35 +83,77 @@ def text_block(data: np.ndarray, offsets: np.ndarray) -> Block:
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(at, counts, len(keys)).astype(np.int64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
+    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+
+
+def _counted(parts: int) -> Callable:
+    """Counts of words and of byte sequences, summed in the task and packed for each of ``parts``."""
+    def packed(is_word: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        part = (mix(keys.view(U64)) % U64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.uint32)
+        order = np.argsort(part, kind="stable")
+        keys, counts = keys[order], counts[order]
+        ends = np.searchsorted(part[order], np.arange(parts + 1))
+        filled = np.flatnonzero(np.diff(ends))
+        cut = lambda x: pa.array([x[ends[i]:ends[i + 1]].tobytes() for i in filled], pa.binary())
+        return pa.record_batch({"part": filled.astype(np.int32), "is_word": np.full(len(filled), is_word),
+                                "keys": cut(keys), "counts": cut(counts)})
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
+        for batch in batches:
+            data, offsets = utf8(batch["text"])
+            for lo, hi in pieces(offsets, BLOCK):
+                part = offsets[lo:hi + 1]
+                block = text_block(data[part[0]:part[-1]], part - part[0])
+                held[True].append((np.append(block.keys, END_KEY), np.append(block.counts, hi - lo)))
+                grams, counts = np.unique(block.grams, return_counts=True)
+                held[False].append((grams.view(np.int64), counts))
+                for kind, found in held.items():
+                    if len(found) > 1 and sum(len(k) for k, _ in found) > 2_000_000:
+                        one = _summed(*(np.concatenate(x) for x in zip(*found)))
+                        held[kind] = [one] if len(one[0]) < 1_500_000 else []
+                        if not held[kind]:
+                            yield packed(kind, *one)
+        for kind, found in held.items():
+            if found:
+                yield packed(kind, *_summed(*(np.concatenate(x) for x in zip(*found))))
+    return task
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of byte sequences, summed within the task up to a million keys."""
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the packed counts of one part."""
     held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
+    for batch in batches:
+        for is_word, keys, counts in zip(*(batch[k].to_pylist() for k in ("is_word", "keys", "counts"))):
+            held[is_word].append((np.frombuffer(keys, np.int64), np.frombuffer(counts, np.int64)))
+    for is_word, found in held.items():
+        if found:
+            keys, n = _summed(*(np.concatenate(x) for x in zip(*found)))
+            for lo in range(0, len(keys), 100_000):
+                part = keys[lo:lo + 100_000]
+                yield pa.record_batch({"is_word": np.full(len(part), is_word), "key": part, "n": n[lo:lo + 100_000]})
 
-    def flushed(is_word: bool) -> pa.RecordBatch:
-        keys, counts = _summed(*(np.concatenate(x) for x in zip(*held[is_word])))
-        held[is_word] = []
-        return pa.record_batch({"is_word": np.full(len(keys), is_word), "key": keys, "n": counts})
 
-    for batch in batches:
-        data, offsets = utf8(batch["text"])
-        for lo, hi in pieces(offsets, BLOCK):
-            part = offsets[lo:hi + 1]
-            block = text_block(data[part[0]:part[-1]], part - part[0])
-            held[True].append((np.append(block.keys, END_KEY), np.append(block.counts, hi - lo)))
-            grams, counts = np.unique(block.grams, return_counts=True)
-            held[False].append((grams.view(np.int64), counts))
-            for kind, parts in held.items():
-                if len(parts) > 1 and sum(len(k) for k, _ in parts) > 1_000_000:
-                    held[kind] = [_summed(*(np.concatenate(x) for x in zip(*parts)))]
-                    if len(held[kind][0][0]) > 1_000_000:
-                        yield flushed(kind)
-    for kind, parts in held.items():
-        if parts:
-            yield flushed(kind)
+def summed_chances(trie: ContextTrie, block: Block, texts: int) -> np.ndarray:
+    """Log10 chance of each text; equal byte sequences are looked up once.
+
+    The sort key holds the older bytes of a sequence, a hash of all of them, and its place.
+    """
+    grams = block.grams
+    width = U64(max(1, len(grams)).bit_length())
+    rest = U64(34) - width if width < 34 else U64(0)
+    key = (grams >> U64(26) << U64(34)) | (mix(grams) >> U64(64 - int(rest)) << width if rest else U64(0))
+    key |= np.arange(len(grams), dtype=U64)
+    key.sort()
+    place = (key & ((U64(1) << width) - U64(1))).astype(np.int64)
+    ordered = grams[place]
+    new = np.ones(len(ordered), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    chances = trie.log_chances(ordered[new])[np.cumsum(new) - 1]
+    return np.bincount(block.gram_text[place], chances, texts)
 
 
 class ContextTrie:
@@ -221,8 +263,7 @@ def _scored(model: Callable[[], Model]) -> Callable:
             for lo, hi in pieces(offsets, BLOCK):
                 part, n = offsets[lo:hi + 1], hi - lo
                 block = text_block(data[part[0]:part[-1]], part - part[0])
-                grams, at = np.unique(block.grams, return_inverse=True)
-                score = np.bincount(block.gram_text, m.trie.log_chances(grams)[at], n)
+                score = summed_chances(m.trie, block, n)
                 at = np.minimum(np.searchsorted(m.keys, block.keys), max(len(m.keys) - 1, 0))
                 frequent = m.keys[at] == block.keys if len(m.keys) else np.zeros(len(block.keys), bool)
                 base = np.where(frequent, m.base(m.counts[at] if len(m.keys) else 0), 0.0)
@@ -256,9 +297,10 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     are numbered alike on every read.
     """
     numbered = docs.select("doc_id", "text", held_out.alias("held_out"), F.monotonically_increasing_id().alias("row"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = store(numbered.where("not held_out").select("text")
-                   .mapInArrow(_counted, "is_word boolean, key long, n long")
-                   .groupBy("is_word", "key").agg(F.sum("n").alias("n")), "counts")
+                   .mapInArrow(_counted(parts), "part int, is_word boolean, keys binary, counts binary")
+                   .repartitionById(parts, F.col("part")).mapInArrow(_merged, "is_word boolean, key long, n long"), "counts")
     model = fit(counts)
     sent = docs.sparkSession.sparkContext.broadcast(model)
     parts = store(numbered.select("row", "text").mapInArrow(
