@@ -34,15 +34,14 @@ def fold_name(raw: str) -> str:
 def unique_names(names: list[str]) -> list[str]:
     """Empty names become ``col_<i>``; a name already taken in the list gets ``_2``, ``_3``."""
     out: list[str] = []
-    seen: dict[str, int] = {}
+    taken: set[str] = set()
     for i, name in enumerate(names):
-        if name == "":
-            name = f"col_{i}"
-        n = seen.get(name, 0) + 1
-        seen[name] = n
-        if n > 1:
-            name = f"{name}_{n}"
-            seen[name] = seen.get(name, 0) + 1
+        base = name = name or f"col_{i}"
+        n = 1
+        while name in taken:
+            n += 1
+            name = f"{base}_{n}"
+        taken.add(name)
         out.append(name)
     return out
 

@@ -24,9 +24,13 @@ def anchor_hrefs(pages: pd.Series) -> pd.Series:
 
 @F.pandas_udf(T.StringType())
 def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
-    """``href`` resolved against ``base`` (RFC 3986); other schemes are kept."""
-    return pd.Series([urljoin(b, h) if b is not None and h is not None else None
-                      for b, h in zip(base, href)], dtype=object)
+    """``href`` resolved against ``base`` (RFC 3986); other schemes are kept, malformed links are null."""
+    def resolved(b: str | None, h: str | None) -> str | None:
+        try:
+            return urljoin(b, h) if b is not None and h is not None else None
+        except ValueError:
+            return None
+    return pd.Series([resolved(b, h) for b, h in zip(base, href)], dtype=object)
 
 
 def text_at_path(html: Column, path: str) -> Column:

@@ -36,9 +36,6 @@ NULL, TEXT, INTEGER, FLOAT, BOOLEAN, DATETIME = 0, 1, 2, 3, 4, 5
 ZIP_MAGIC = b"PK\x03\x04"
 OLE_MAGIC = b"\xd0\xcf\x11\xe0"
 
-# Upper bound for one inflated XML part; larger parts are rejected, not decoded.
-MAX_PART_BYTES = 512 * 1024 * 1024
-
 # Built-in number formats that display dates or times (ECMA-376 part 1, 18.8.30).
 DATE_FORMAT_IDS = frozenset([14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47])
 
@@ -127,19 +124,28 @@ class Workbook:
             self._open_parts()
         except WorkbookError:
             raise
-        except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ET.ParseError,
-                KeyError, ValueError) as exc:
+        except Exception as exc:  # damaged, encrypted or unknown packages fail in many ways
             raise WorkbookError(f"unreadable workbook package: {exc}") from exc
         self._shared: list[str] | None = None
         self._date_styles: set[int] | None = None
 
     # -- package structure -------------------------------------------------
     def _read(self, name: str) -> bytes:
-        info = self._zip.getinfo(name)
-        if info.file_size > MAX_PART_BYTES:
-            raise SheetError(f"part {name} inflates to {info.file_size} bytes, over the limit")
         return self._zip.read(name)
 
+    def _row_elements(self, part: str) -> Iterator[ET.Element]:
+        """The rows of a worksheet part, parsed as it inflates; each is freed once it is used."""
+        with self._zip.open(part) as stream:
+            parents: list[ET.Element] = []
+            for event, elem in ET.iterparse(stream, ("start", "end")):
+                if event == "start":
+                    parents.append(elem)
+                    continue
+                parents.pop()
+                if _local(elem.tag) == "row":
+                    yield elem
+                    parents[-1].remove(elem)
+
     def _rels(self, part: str) -> dict[str, tuple[str, str]]:
         folder, base = posixpath.split(part)
         rels_name = posixpath.join(folder, "_rels", base + ".rels")
@@ -221,16 +227,15 @@ class Workbook:
         if part is None or part not in self._names:
             raise SheetError(f"sheet {name!r} has no worksheet part")
         try:
-            root = _parse(self._read(part))
-            ns = root.tag[: root.tag.index("}") + 1] if root.tag.startswith("{") else ""
-            row_tag, c_tag, v_tag, is_tag = ns + "row", ns + "c", ns + "v", ns + "is"
             date_styles = self.date_styles()
             shared = None
             null_texts = NULL_TEXTS
             cell_ref = _CELL_REF.match
             rows: list[list[tuple[str | None, int]]] = []
             next_row = 1
-            for elem in root.iter(row_tag):
+            for elem in self._row_elements(part):
+                ns = elem.tag[:-len("row")]
+                c_tag, v_tag, is_tag = ns + "c", ns + "v", ns + "is"
                 r = elem.get("r")
                 row_number = int(r) if r else next_row
                 next_row = row_number + 1
@@ -293,8 +298,7 @@ class Workbook:
                 rows.append(cells)
         except SheetError:
             raise
-        except (ET.ParseError, zipfile.BadZipFile, EOFError, OSError, ValueError, IndexError,
-                KeyError, OverflowError) as exc:
+        except Exception as exc:  # one damaged sheet must not keep the others from loading
             raise SheetError(f"sheet {name!r} cannot be decoded: {exc}") from exc
         while rows and not rows[-1]:
             rows.pop()

@@ -1,10 +1,8 @@
 """From sheet rows to one wide DataFrame whose columns depend on the headers seen.
 
-Headers are metadata: only the distinct header layouts are normalised (folded or
-slugged, empty names filled, repeats suffixed), in a small Arrow UDF job, and
-the result is broadcast-joined back to the rows when the layout count is within
-bounds.  Only the distinct column names, which define the output schema, reach
-the driver.  Each wide column is then one JVM expression,
+Headers are metadata: rows keep their sheet's header, and an Arrow UDF normalises it (folded or
+slugged, empty names filled, repeats suffixed) once per distinct layout of a batch, without a join.
+Only the distinct column names, which define the output schema, reach the driver.  Each wide column is then one JVM expression,
 ``get(cells, array_position(columns, name) - 1)``.
 """
 
@@ -19,28 +17,28 @@ from pyspark.sql import types as T
 
 from sheetflow.functions.names import fold_name, slug_name, unique_names
 
-# Header layouts up to this count are broadcast to the row join; beyond, it shuffles.
-MAX_BROADCAST_LAYOUTS = 200_000
-# A wide table with more distinct columns than this is refused rather than built.
-MAX_COLUMNS = 10_000
-
 RULES: dict[str, Callable[[str], str]] = {"fold": fold_name, "slug": slug_name}
 
 
 def _normalizer(rule: Callable[[str], str]):
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def normalize(headers: pd.Series) -> pd.Series:
-        return headers.map(lambda h: None if h is None else unique_names([rule(x or "") for x in h]))
+        known: dict[tuple, list[str]] = {}
+
+        def names(header):
+            if header is None:
+                return None
+            layout = tuple(header)
+            if layout not in known:
+                known[layout] = unique_names([rule(x or "") for x in layout])
+            return known[layout]
+        return headers.map(names)
     return normalize
 
 
 def normalize_headers(rows: DataFrame, rule: str = "fold") -> DataFrame:
-    """Adds ``columns``: each row's header with ``rule`` applied per sheet layout."""
-    layouts = rows.select("header").where(F.col("header").isNotNull()).distinct()
-    mapped = layouts.withColumn("columns", _normalizer(RULES[rule])("header")).checkpoint()
-    n = mapped.count()
-    side = F.broadcast(mapped) if n <= MAX_BROADCAST_LAYOUTS else mapped
-    return rows.join(side, "header", "left")
+    """Adds ``columns``: each row's header with ``rule`` applied, computed once per layout and batch."""
+    return rows.withColumn("columns", _normalizer(RULES[rule])("header"))
 
 
 def column_order(rows: DataFrame, keys=("path", "sheet_index")) -> list[tuple[str, str]]:
@@ -51,9 +49,7 @@ def column_order(rows: DataFrame, keys=("path", "sheet_index")) -> list[tuple[st
     sheets = rows.select(*keys, "columns").dropDuplicates(list(keys))
     first = (sheets.select(*keys, F.posexplode("columns").alias("pos", "name"))
              .groupBy("name").agg(F.min(F.struct(*keys, "pos")).alias("first")))
-    found = first.limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"more than {MAX_COLUMNS} distinct columns; refusing to widen")
+    found = first.collect()
     found.sort(key=lambda r: tuple(r["first"]))
     return [(r["name"], r["first"][0]) for r in found]
 
@@ -65,12 +61,6 @@ def widen(rows: DataFrame, names: list[str], keep: list) -> DataFrame:
     return rows.select(*keep, *cells)
 
 
-def kind_columns(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Per name, the cell kind (tinyint) in the same layout as ``widen``."""
-    return rows.select(*[F.get(F.col("kinds"), F.array_position(F.col("columns"), F.lit(n)).cast("int") - 1)
-                         .alias(n) for n in names])
-
-
 def header_pairs(rows: DataFrame, rule: str, name: str) -> DataFrame:
     """Distinct ``(raw, <name>)`` pairs of the headers in ``rows`` under ``rule`` (``fold`` or ``slug``)."""
     layouts = normalize_headers(rows.select("header").where(F.col("header").isNotNull()).distinct(), rule)

@@ -112,6 +112,28 @@ FROM dev JOIN spread s
 WHERE s.mad > 0 AND dev.d > 5 * s.mad
 """
 
+PRICE_COVERAGE_BY_WEEK_SQL = """
+WITH dated AS (SELECT * FROM load_prices WHERE data_inicial IS NOT NULL),
+books AS (SELECT _path, min(data_inicial) AS week FROM dated GROUP BY _path),
+sheets AS (SELECT DISTINCT _sheet FROM dated),
+held AS (
+  SELECT b._path, s._sheet, b.week, count(d._path) AS price_rows, count(DISTINCT d.estado) AS states,
+         count(DISTINCT CASE WHEN d.municipio IS NOT NULL THEN coalesce(d.estado, '?') || '/' || d.municipio END)
+           AS municipalities,
+         coalesce(list(DISTINCT d.estado) FILTER (d.estado IS NOT NULL), []) AS own
+  FROM books b CROSS JOIN sheets s LEFT JOIN dated d ON d._path = b._path AND d._sheet = s._sheet
+  GROUP BY ALL)
+SELECT h._path, h._sheet, h.week, h.price_rows, h.states, h.municipalities,
+       (SELECT median(e.price_rows) FROM held e WHERE e._sheet = h._sheet AND e.week < h.week) AS usual_rows,
+       (SELECT median(e.states) FROM held e WHERE e._sheet = h._sheet AND e.week < h.week) AS usual_states,
+       (SELECT median(e.municipalities) FROM held e WHERE e._sheet = h._sheet AND e.week < h.week)
+         AS usual_municipalities,
+       (SELECT count(DISTINCT x) FROM held e, unnest(e.own) u(x)
+        WHERE e._sheet = h._sheet AND e.week < h.week AND NOT list_contains(h.own, x)) AS missing
+FROM held h
+"""
+
+
 def _sheet(spark, tables_dir, sheet: str) -> DataFrame:
     return price_rows(spark, tables_dir).where(F.col("_sheet") == sheet)
 
@@ -255,3 +277,32 @@ def forecast_weekly_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     weekly = weekly_state_product_price(spark, tables_dir).select("estado", "produto", "data_inicial", "avg_price")
     return weekly.groupBy("estado", "produto").applyInPandas(
         _forecast_pair, "estado string, produto string, data_inicial timestamp_ntz, actual double, forecast double")
+
+
+def price_coverage_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each sheet of each workbook covers beside what it usually covers, to find lost rows."""
+    rows = price_rows(spark, tables_dir).where("data_inicial is not null")
+    books = rows.groupBy("_path").agg(F.min("data_inicial").alias("week"))
+    sheets = [r[0] for r in rows.select("_sheet").distinct().collect()]
+    place = F.when(F.col("municipio").isNotNull(), F.struct(F.coalesce("estado", F.lit("")), "municipio"))
+    counts = rows.groupBy("_path", "_sheet").agg(
+        F.count("*").alias("price_rows"), F.countDistinct(place).alias("municipalities"),
+        F.collect_set("estado").alias("own"))
+    every = books.withColumn("_sheet", F.explode(F.array(*map(F.lit, sheets)).cast("array<string>")))
+    nothing = F.array().cast("array<string>")
+    held = every.join(counts, ["_path", "_sheet"], "left").select(
+        "_path", "_sheet", "week", F.coalesce("price_rows", F.lit(0)).alias("price_rows"),
+        F.coalesce(F.size("own"), F.lit(0)).cast("long").alias("states"),
+        F.coalesce("municipalities", F.lit(0)).alias("municipalities"), F.coalesce("own", nothing).alias("own"))
+    ranked = held.withColumn("rank", F.dense_rank().over(Window.partitionBy("_sheet").orderBy("week")))
+    earlier = Window.partitionBy("_sheet").orderBy("rank").rangeBetween(Window.unboundedPreceding, -1)
+    usual = {"usual_rows": "price_rows", "usual_states": "states", "usual_municipalities": "municipalities"}
+    since = (rows.join(books, "_path").where("estado is not null").groupBy("_sheet", "estado")
+             .agg(F.min("week").alias("since")).groupBy("_sheet")
+             .agg(F.collect_list(F.struct("estado", "since")).alias("known")))
+    missing = F.transform(F.filter("known", lambda s: (s["since"] < F.col("week"))
+                                   & ~F.array_contains("own", s["estado"])), lambda s: s["estado"])
+    return (ranked.select("*", *[F.percentile(c, 0.5).over(earlier).alias(n) for n, c in usual.items()])
+            .join(since, "_sheet", "left")
+            .select("_path", "_sheet", "week", "price_rows", "states", "municipalities", *usual,
+                    F.coalesce(F.sort_array(missing), nothing).alias("missing_states")))

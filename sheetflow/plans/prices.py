@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetflow.functions import columns as C
-from sheetflow.operators import cleaning, ids, widen
+from sheetflow.operators import cleaning, widen
 from sheetflow.operators.cleaning import q
 from sheetflow.plans.context import stored
 from sheetflow.plans.harvest import harvested_root
@@ -30,7 +30,6 @@ from sheetflow.sources import workbooks as W
 PRICE_TABLE = "precos_combustiveis"
 HEADER_SKIP_ROWS = 9
 LINEAGE = ("_path", "_sheet", "_row")
-ORDER = ["_path", "_sheet_index", "_row"]
 
 # The price table's usual columns and types; others (unnamed:_N, produto.1) are kept as text.
 PRICE_COLUMNS = [
@@ -78,6 +77,7 @@ class PriceFrame:
     typed: DataFrame
     columns: list[tuple[str, str]]  # (folded name, path that introduced it), first-seen order
     normalized: DataFrame
+    rejects: DataFrame  # files that do not open and sheets that do not decode
 
 
 def price_frame(sheet_rows: DataFrame) -> PriceFrame:
@@ -91,7 +91,8 @@ def price_frame(sheet_rows: DataFrame) -> PriceFrame:
                                           F.col("row_number").alias("_row")])
     typed = text.select(*[F.col(q(c)) for c in text.columns[:4]],
                         *[_typed(n) for n in names])
-    return PriceFrame(text, typed, [(n, p) for n, p in order if n in names], normalized)
+    return PriceFrame(text, typed, [(n, p) for n, p in order if n in names], normalized,
+                      W.rejects(sheet_rows))
 
 
 def _typed(name: str):
@@ -112,17 +113,45 @@ class PriceLoad:
     table: str
     appended_files: int
     added_columns: list[str]
+    rejects: DataFrame
+
+
+ID_RANGES = T.StructType([T.StructField("_path", T.StringType()), T.StructField("_sheet_index", T.IntegerType()),
+                          T.StructField("first_id", T.LongType()), T.StructField("n_rows", T.LongType())])
+
+
+def id_ranges(rows: DataFrame, space: TableSpace, table: str) -> DataFrame:
+    """The id range of every sheet in ``rows``, from the table ``<table>_ids``.
+
+    A sheet seen for the first time gets the next free range, in ``(_path, sheet order)``, and
+    keeps it, so a load that stops and starts again gives every row the id it would have had.
+    """
+    ledger = f"{table}_ids"
+    space.create_empty(ledger, ID_RANGES)
+    known, held = space.read(ledger), space.read(table)
+    paths = known.select("_path")
+    if "_path" in held.columns:
+        paths = paths.unionByName(held.select("_path"))
+    last = known.agg(F.max(F.col("first_id") + F.col("n_rows") - 1)).first()[0]
+    start = max(last or 0, space.max_value(table, "id") or 0) + 1
+    before = Window.orderBy("_path", "_sheet_index").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = (rows.groupBy("_path", "_sheet_index").agg(F.count("*").alias("n_rows"))
+             .join(paths.distinct(), "_path", "left_anti")
+             .withColumn("first_id", F.lit(start) + F.coalesce(F.sum("n_rows").over(before), F.lit(0)))
+             .select(ID_RANGES.names)).checkpoint()
+    if not fresh.isEmpty():
+        space.append(fresh, ledger)
+    return space.read(ledger)
 
 
 def load_frame(frame: PriceFrame, space: TableSpace, table: str = PRICE_TABLE,
                commits: int = 1, max_commits: int | None = None) -> PriceLoad:
     """Appends ``frame`` to ``table``, skipping files whose ``_path`` is already stored.
 
-    Ids number all of the frame's rows in ``(_path, sheet order, _row)`` order from
-    one start: the smallest stored id of this frame's files when some are already
-    stored (a resumed load), else one past the table's largest id.  Whole files are
-    appended, in ``commits`` commits by a hash of ``_path``; ``max_commits`` bounds
-    how many this run makes.
+    Ids number the new files' rows in ``(_path, sheet order, _row)`` order, from one past
+    the largest id that the table or a planned file has.  The ranges are stored before the
+    first append.  Whole files are appended, in ``commits`` commits by a hash of ``_path``;
+    ``max_commits`` bounds how many this run makes.
     """
     spark = space.spark
     space.create_empty(table, T.StructType([T.StructField("id", T.LongType())]))
@@ -130,16 +159,17 @@ def load_frame(frame: PriceFrame, space: TableSpace, table: str = PRICE_TABLE,
     paths = frame.typed.select("_path").distinct()
     done = stored_rows.select("_path").distinct().join(paths, "_path", "left_semi") \
         if "_path" in stored_rows.columns else spark.createDataFrame([], "_path string")
-    resumed = stored_rows.join(done, "_path", "left_semi").agg(F.min("id")).first()[0] \
-        if "_path" in stored_rows.columns else None
-    start = resumed if resumed is not None else (space.max_value(table, "id") or 0) + 1
-    numbered = ids.add_surrogate_id(frame.typed, ORDER, start=start)
+    rows = frame.typed.withColumnRenamed("id", "source_id")
+    place = F.row_number().over(Window.partitionBy("_path", "_sheet_index").orderBy("_row"))
+    ranges = id_ranges(rows, space, table).select("_path", "_sheet_index", "first_id")
+    numbered = (rows.join(ranges, ["_path", "_sheet_index"]).withColumn("id", F.col("first_id") + place - 1)
+                .select("id", *[q(c) for c in rows.columns]))
     todo = numbered.join(done, "_path", "left_anti")
     bucket = F.pmod(F.xxhash64("_path"), F.lit(commits))
     todo = todo.withColumn("_commit", bucket)
     out_cols = [c for c in numbered.columns if c != "_sheet_index"]
     added = space.evolve_schema(table, numbered.select(*[q(c) for c in out_cols]).schema)
-    pending = [r["_commit"] for r in todo.select("_commit").distinct().collect()]
+    pending = [r["_commit"] for r in paths.join(done, "_path", "left_anti").select(bucket.alias("_commit")).distinct().collect()]
     appended = 0
     for n, commit in enumerate(sorted(pending)):
         if max_commits is not None and n >= max_commits:
@@ -147,7 +177,7 @@ def load_frame(frame: PriceFrame, space: TableSpace, table: str = PRICE_TABLE,
         part = todo.where(F.col("_commit") == commit).select(*[q(c) for c in out_cols])
         space.append(part, table)
         appended += 1
-    return PriceLoad(space, table, appended, added)
+    return PriceLoad(space, table, appended, added, frame.rejects)
 
 
 def loaded_prices(spark: SparkSession, tables_dir: str) -> PriceLoad:

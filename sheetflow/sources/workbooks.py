@@ -26,6 +26,8 @@ from sheetflow.functions import xlsx
 
 ERROR_CHARS = 100
 _BATCH_ROWS = 4096
+# Workbook bytes that one decoding task gets at most, about.
+TASK_BYTES = 32 << 20
 
 SHEET_ROWS = T.StructType([
     T.StructField("path", T.StringType()),
@@ -116,6 +118,13 @@ def list_sheets(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_list, SHEETS)
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """``path, content`` dealt to tasks by file, however few Parquet splits hold them."""
+    count, size = files.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("content").cast("long")), F.lit(0))).first()
+    tasks = max(4 * files.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    return files.select("path", "content").repartition(max(1, min(count, tasks)), "path")
+
+
 class _RowBuffer:
     def __init__(self) -> None:
         self.cols: dict[str, list] = {name: [] for name in _ARROW_ROWS.names}
@@ -176,7 +185,7 @@ def read_sheets(files: DataFrame, skip_rows: int, overrides: dict[str, int] | No
     ``overrides[sheet name]`` when given; the next row is the header.  Every
     physical row after the header is a data row, blank ones included.
     """
-    return files.select("path", "content").mapInArrow(_reader(skip_rows, dict(overrides or {})),
+    return _spread(files).mapInArrow(_reader(skip_rows, dict(overrides or {})),
                                                       SHEET_ROWS)
 
 
