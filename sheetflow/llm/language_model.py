@@ -112,9 +112,9 @@ def _counted(parts: int) -> Callable:
                 grams, counts = np.unique(block.grams, return_counts=True)
                 held[False].append((grams.view(np.int64), counts))
                 for kind, found in held.items():
-                    if len(found) > 1 and sum(len(k) for k, _ in found) > 2_000_000:
+                    if len(found) > 1 and sum(len(k) for k, _ in found) > 1_200_000:
                         one = _summed(*(np.concatenate(x) for x in zip(*found)))
-                        held[kind] = [one] if len(one[0]) < 1_500_000 else []
+                        held[kind] = [one] if len(one[0]) < 900_000 else []
                         if not held[kind]:
                             yield packed(kind, *one)
         for kind, found in held.items():
@@ -260,7 +260,7 @@ def _scored(model: Callable[[], Model]) -> Callable:
         m = model()
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            for lo, hi in pieces(offsets, BLOCK):
+            for lo, hi in pieces(offsets):
                 part, n = offsets[lo:hi + 1], hi - lo
                 block = text_block(data[part[0]:part[-1]], part - part[0])
                 score = summed_chances(m.trie, block, n)
