@@ -30,7 +30,7 @@ from sheetflow.llm.text_arrays import SPACE, U64, SpanHashes, mix, pieces, utf8,
 ORDER = 6
 TRIE_SHARE = 2**21
 WORD_SHARE = 2**22
-BLOCK = 2 << 20
+BLOCK = 4 << 20
 
 #: Marks that no word holds: white space.
 START, BETWEEN, END = 0x0D, 0x20, 0x0A
@@ -53,11 +53,18 @@ class Block:
     gram_text: np.ndarray
 
 
-def text_block(data: np.ndarray, offsets: np.ndarray) -> Block:
-    """Distinct word ``keys`` with ``counts``, and every byte packed with the ``ORDER`` bytes before it."""
+def text_block(data: np.ndarray, offsets: np.ndarray, located: bool = True) -> Block:
+    """Distinct word ``keys`` with ``counts``, and every byte packed with the ``ORDER`` bytes before it.
+
+    ``word``, the place of each word among the keys, is left empty unless ``located``.
+    """
     data, texts = LOWER[data], len(offsets) - 1
     begin, end, first = words(data, offsets)
-    keys, word, counts = np.unique(SpanHashes(data)(begin, end), return_inverse=True, return_counts=True)
+    hashes, word = SpanHashes(data)(begin, end), np.zeros(0, np.int64)
+    if located:
+        keys, word, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    else:
+        keys, counts = np.unique(hashes, return_counts=True)
     inside = ~SPACE[data]
     last = np.zeros(len(begin) + 1, bool)
     last[first[1:] - 1] = True
@@ -72,9 +79,12 @@ def text_block(data: np.ndarray, offsets: np.ndarray) -> Block:
     starts = ends - size - ORDER - 1
     flat[starts + ORDER - 1] = START
     flat[ends - 1] = END
-    grams = flat.copy()
-    for k in range(1, ORDER + 1):
-        grams[k:] |= flat[:-k] << U64(8 * k)
+    grams, width = flat, 1
+    while width <= ORDER:
+        step = min(width, ORDER + 1 - width)
+        longer = grams.copy()
+        longer[step:] |= grams[:-step] << U64(8 * step)
+        grams, width = longer, width + step
     predicted = np.ones(len(flat), bool)
     for k in range(ORDER):
         predicted[starts + k] = False
@@ -107,7 +117,7 @@ def _counted(parts: int) -> Callable:
             data, offsets = utf8(batch["text"])
             for lo, hi in pieces(offsets, BLOCK):
                 part = offsets[lo:hi + 1]
-                block = text_block(data[part[0]:part[-1]], part - part[0])
+                block = text_block(data[part[0]:part[-1]], part - part[0], located=False)
                 held[True].append((np.append(block.keys, END_KEY), np.append(block.counts, hi - lo)))
                 grams, counts = np.unique(block.grams, return_counts=True)
                 held[False].append((grams.view(np.int64), counts))
@@ -260,7 +270,7 @@ def _scored(model: Callable[[], Model]) -> Callable:
         m = model()
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            for lo, hi in pieces(offsets):
+            for lo, hi in pieces(offsets, BLOCK):
                 part, n = offsets[lo:hi + 1], hi - lo
                 block = text_block(data[part[0]:part[-1]], part - part[0])
                 score = summed_chances(m.trie, block, n)
