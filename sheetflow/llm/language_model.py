@@ -30,7 +30,7 @@ from sheetflow.llm.text_arrays import SPACE, U64, SpanHashes, mix, pieces, utf8,
 ORDER = 6
 TRIE_SHARE = 2**21
 WORD_SHARE = 2**22
-BLOCK = 4 << 20
+BLOCK = 2 << 20
 
 #: Marks that no word holds: white space.
 START, BETWEEN, END = 0x0D, 0x20, 0x0A
@@ -270,7 +270,7 @@ def _scored(model: Callable[[], Model]) -> Callable:
         m = model()
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            for lo, hi in pieces(offsets, BLOCK):
+            for lo, hi in pieces(offsets):
                 part, n = offsets[lo:hi + 1], hi - lo
                 block = text_block(data[part[0]:part[-1]], part - part[0])
                 score = summed_chances(m.trie, block, n)
