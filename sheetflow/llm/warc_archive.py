@@ -3,7 +3,7 @@
 Each archive file starts with a skippable frame that holds the file's Zstandard dictionary,
 itself compressed.  Then every record is a frame of its own, so a reader can start at any
 record once it has the dictionary.  The dictionary is built from the file's first records, up to
-``SAMPLE`` bytes of payload; the records are dealt to files by a hash, so they are a fair sample.
+``SAMPLE`` bytes of them; it decides how small the file gets, not what it holds.
 
 Of records with equal payloads of at least ``least`` bytes, the one with the largest id is a
 response and the others are revisits, which refer to it and hold no payload.
@@ -28,8 +28,10 @@ from sheetflow.session import new_run_dir, ship_package
 SKIPPABLE = 0x184D2A5D
 SAMPLE = 4 << 20
 DICTIONARY = 64 << 10
-#: Payload bytes of one archive file, about.
+#: Record bytes after which a task starts its next archive file.
 FILE_BYTES = 32 << 20
+#: Compressed bytes read at a time.
+STEP = 16 << 10
 
 
 def record(page_id: int, url: str, payload: bytes, digest: str, size: int, refers_to: int | None) -> bytes:
@@ -56,7 +58,7 @@ def parsed(content: bytes) -> dict[str, str | bytes]:
 def trained(samples: list[bytes]) -> bytes:
     """A dictionary from ``samples``; their own bytes where there are too few to train on."""
     try:
-        return zstandard.train_dictionary(DICTIONARY, samples).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY, samples, k=256, d=8).as_bytes()
     except zstandard.ZstdError:
         return b"".join(samples)[-DICTIONARY:]
 
@@ -85,47 +87,49 @@ def read_records(content: bytes) -> Iterator[bytes]:
         raise ValueError("the archive does not start with a dictionary frame")
     words = zstandard.decompress(content[8:8 + size])
     codec = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(words))
-    rest = memoryview(content)[8 + size:]
-    while len(rest):
-        one = codec.decompressobj()
-        parts = [one.decompress(rest)]
+    at = 8 + size
+    while at < len(content):
+        one, parts = codec.decompressobj(), []
+        while not one.eof:
+            step = content[at:at + STEP]
+            if not step:
+                raise ValueError("the archive ends within a record")
+            parts.append(one.decompress(step))
+            at += len(step)
+        at -= len(one.unused_data)
         yield b"".join(parts)
-        rest = rest[len(rest) - len(one.unused_data):]
 
 
 def _written(folder: str) -> Callable:
-    """Writes the records of each task to one file, which gets its name when it is complete."""
+    """Writes the records of a task to files, each of which gets its name when it is complete."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = 0
-
-        def records() -> Iterator[bytes]:
-            nonlocal count
-            for batch in batches:
-                for row in batch.to_pylist():
+        files, path = fs.FileSystem.from_uri(folder)
+        records = (record(row["page_id"], row["url"] or "", row["html"].encode(), row["digest"], row["size"],
+                          row["refers_to"]) for batch in batches for row in batch.to_pylist())
+        first = next(records, None)
+        if first is not None:
+            files.create_dir(path, recursive=True)
+        while first is not None:
+            name, count = uuid.uuid4().hex, 0
+
+            def of_this_file(one: bytes) -> Iterator[bytes]:
+                nonlocal count
+                size = 0
+                while one is not None:
                     count += 1
-                    yield record(row["page_id"], row["url"] or "", (row["html"] or "").encode(), row["digest"],
-                                 row["size"], row["refers_to"])
-
-        store_, path = fs.FileSystem.from_uri(folder)
-        rows = records()
-        first = next(rows, None)
-        if first is None:
-            return
-        name = uuid.uuid4().hex
-        store_.create_dir(path, recursive=True)
-        with store_.open_output_stream(f"{path}/_{name}.part", compression=None) as out:
-            for frame in frames(_after(first, rows)):
-                out.write(frame)
-        store_.move(f"{path}/_{name}.part", f"{path}/{name}.warc.zst")
-        yield pa.record_batch({"file": [f"{name}.warc.zst"], "records": [count]})
+                    size += len(one)
+                    yield one
+                    one = next(records, None) if size < FILE_BYTES else None
+
+            with files.open_output_stream(f"{path}/_{name}.part", compression=None) as out:
+                for frame in frames(of_this_file(first)):
+                    out.write(frame)
+            files.move(f"{path}/_{name}.part", f"{path}/{name}.warc.zst")
+            yield pa.record_batch({"file": [f"{name}.warc.zst"], "records": [count]})
+            first = next(records, None)
     return task
 
 
-def _after(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def archive(pages: DataFrame, folder: str, least: int = 1000) -> DataFrame:
     """Writes ``pages`` (``page_id, url, html``) as archive files; returns ``file, records``.
 
@@ -140,11 +144,9 @@ def archive(pages: DataFrame, folder: str, least: int = 1000) -> DataFrame:
     heads = (numbered.where(F.col("size") >= least).groupBy("digest")
              .agg(F.max(F.struct("page_id", "row")).alias("head"), F.count("*").alias("n")).where("n > 1")
              .select("digest", F.col("head.page_id").alias("refers_to"), F.col("head.row").alias("head_row")))
-    total = numbered.agg(F.sum("size")).first()[0] or 0
     revisits = (numbered.select("row", "digest").join(heads, "digest").where("row != head_row")
                 .select("row", "refers_to"))
     return store(numbered.join(revisits, "row", "left").drop("row")
-                 .repartition(total // FILE_BYTES + 1, F.xxhash64("page_id", "digest"))
                  .mapInArrow(_written(folder), "file string, records long"), "archive-files")
 
 
