@@ -9,8 +9,9 @@ then dropped.  Progress and state live in the checkpoint folder, so a restarted
 query continues where it stopped.
 
 A replay of a finite folder ends with hours that the watermark has not closed
-yet; :func:`drain_open_windows` counts those from the landing folder itself, so
-the finished result holds every hour exactly once.
+yet.  Hours close in order, so those after the last one in the sink are counted
+from the landing folder itself, and the finished result holds every hour exactly
+once, also when a finished replay is started again.
 """
 
 from __future__ import annotations
@@ -74,29 +75,6 @@ def start_hourly_outcomes(spark: SparkSession, landing_dir: str, schema: T.Struc
     return writer.start()
 
 
-def final_watermark(query: StreamingQuery) -> str | None:
-    """The event-time watermark of the query's last batch (ISO text), if any."""
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")
-
-
-def drain_open_windows(spark: SparkSession, landing_dir: str, schema: T.StructType,
-                       watermark: str | None) -> DataFrame:
-    """Counts of the hours still open at ``watermark``, read from the landing folder.
-
-    Only rows of hours ending after the watermark are read (the filter reaches
-    the Parquet scan); those are exactly the hours the stream has not emitted.
-    """
-    responses = spark.read.schema(schema).parquet(landing_dir)
-    if watermark is not None:
-        edge = F.to_timestamp_ntz(F.lit(watermark.replace("T", " ").rstrip("Z")))
-        responses = responses.where(F.col("requested_at") >= edge - F.expr("INTERVAL 1 HOUR"))
-        out = hourly_outcomes(responses, lateness=None).where(F.col("window_end") > edge)
-    else:
-        out = hourly_outcomes(responses, lateness=None)
-    return out.select(*RESULT_COLUMNS)
-
-
 def run_to_end(spark: SparkSession, landing_dir: str, schema: T.StructType, sink_dir: str,
                checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Consumes everything in ``landing_dir`` and returns every hour's final counts."""
@@ -105,5 +83,10 @@ def run_to_end(spark: SparkSession, landing_dir: str, schema: T.StructType, sink
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    closed = spark.read.parquet(sink_dir).select(*RESULT_COLUMNS)
-    return closed.unionByName(drain_open_windows(spark, landing_dir, schema, final_watermark(query)))
+    responses = spark.read.schema(schema).parquet(landing_dir)
+    closed = spark.read.schema(hourly_outcomes(responses, lateness=None).schema).parquet(sink_dir)
+    last = closed.agg(F.max("window_start").cast("string")).first()[0]
+    if last is not None:
+        after = F.to_timestamp_ntz(F.lit(last)) + F.expr("INTERVAL 1 HOUR")
+        responses = responses.where(F.col("requested_at") >= after)
+    return closed.unionByName(hourly_outcomes(responses, lateness=None)).select(*RESULT_COLUMNS)
