@@ -102,9 +102,10 @@ def harvested_root(spark: SparkSession, tables_dir: str) -> str:
     """Landed-file table of one complete harvest of ``tables_dir`` (run once per application)."""
     def build() -> str:
         root = new_run_dir(spark, "landed")
-        harvest(spark, input_table(spark, tables_dir, "index_pages"),
-                input_table(spark, tables_dir, "http_responses"),
-                input_table(spark, tables_dir, "landed_files"), root)
+        run = harvest(spark, input_table(spark, tables_dir, "index_pages"),
+                      input_table(spark, tables_dir, "http_responses"),
+                      input_table(spark, tables_dir, "landed_files"), root)
+        run.rejects.write.parquet(f"{root}-rejects")
         return root
     return stored(spark, ("harvest", tables_dir), build)
 
@@ -114,6 +115,11 @@ def harvest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_report(spark, harvested_root(spark, tables_dir))
 
 
+def harvest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of that harvest that did not download, with the reason."""
+    return spark.read.parquet(f"{harvested_root(spark, tables_dir)}-rejects")
+
+
 def harvest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A harvest stopped after its first commit, resumed to completion, then run once more.
 
