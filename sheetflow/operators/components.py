@@ -6,6 +6,9 @@ through the bipartite node–key graph: each key takes the smallest label of its
 members and each node the smallest label of its keys, until nothing changes.
 Every round is two partially aggregated ``groupBy`` steps and is checkpointed,
 so lineage stays short.  The component id is the smallest node in it.
+
+A key with many members is split into parts, so handing its label back to them
+does not gather them in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A part of a key holds about one in so many memberships, so fewer keys than this are split.
+SHARES = 1000
+
 
 def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``nodes`` (column ``node``).
@@ -22,10 +28,17 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     longest shortest path inside a component.
     """
     members = memberships.join(nodes, "node", "left_semi").select("node", "key").distinct().checkpoint()
+    share = members.count() // SHARES + 1
+    large = (members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > share)
+             .select("key", F.ceil(F.col("n") / share).alias("parts")))
+    members = (members.join(F.broadcast(large), "key", "left")
+               .select("node", "key", F.coalesce("parts", F.lit(1)).alias("parts"))
+               .withColumn("part", F.pmod(F.xxhash64("node"), "parts")).checkpoint())
     label = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     while True:
-        key_label = members.join(label, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        offer = members.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("offer"))
+        key_label = (members.join(label, "node").groupBy("key", "parts").agg(F.min("label").alias("kl"))
+                     .select("key", "kl", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")))
+        offer = members.join(key_label, ["key", "part"]).groupBy("node").agg(F.min("kl").alias("offer"))
         updated = (label.join(offer, "node", "left")
                    .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
                            (F.col("offer") < F.col("label")).alias("moved"))
