@@ -12,7 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetflow.plans.prices import price_rows
+from sheetflow.functions import columns as C
+from sheetflow.operators import cleaning
+from sheetflow.plans.prices import decoded_rows, price_frame, price_rows, project
 
 HOLDOUT_WEEKS = 8
 MIN_TRAIN_WEEKS = 20
@@ -112,6 +114,23 @@ FROM dev JOIN spread s
 WHERE s.mad > 0 AND dev.d > 5 * s.mad
 """
 
+RECONCILE_PRICE_LEVELS_SQL = """
+WITH r AS (
+    SELECT DISTINCT * EXCLUDE (id, _row) FROM load_prices
+    WHERE data_inicial IS NOT NULL AND estado IS NOT NULL AND produto IS NOT NULL AND preco_medio_revenda IS NOT NULL
+), state AS (
+    SELECT _path, data_inicial, estado, produto, avg(preco_medio_revenda) AS published
+    FROM r WHERE _sheet = 'ESTADOS' GROUP BY ALL
+), town AS (
+    SELECT _path, data_inicial, estado, produto, sum(w) AS stations, sum(preco_medio_revenda * w) / sum(w) AS municipal
+    FROM (SELECT *, try_cast(numero_de_postos_pesquisados AS DOUBLE) AS w FROM r WHERE _sheet = 'MUNICIPIOS')
+    WHERE w > 0 GROUP BY ALL
+)
+SELECT _path, data_inicial, estado, produto, published, municipal, coalesce(stations, 0) AS stations,
+       published / nullif(municipal, 0) AS ratio
+FROM state FULL JOIN town USING (_path, data_inicial, estado, produto)
+"""
+
 PRICE_COVERAGE_BY_WEEK_SQL = """
 WITH dated AS (SELECT * FROM load_prices WHERE data_inicial IS NOT NULL),
 books AS (SELECT _path, min(data_inicial) AS week FROM dated GROUP BY _path),
@@ -306,3 +325,24 @@ def price_coverage_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(since, "_sheet", "left")
             .select("_path", "_sheet", "week", "price_rows", "states", "municipalities", *usual,
                     F.coalesce(F.sort_array(missing), nothing).alias("missing_states")))
+
+
+def reconcile_price_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each workbook's state prices beside its municipal prices, weighted by the stations surveyed.
+
+    Rows printed twice in a sheet count once.  A ratio far from 1 points to a wrong or incomplete sheet.
+    """
+    text = price_frame(decoded_rows(spark, tables_dir)).text
+    once = text.dropDuplicates([c for c in text.columns if c != "_row"])
+    key = ["_path", "data_inicial", "estado", "produto"]
+    named = project(once, [(c, "string") for c in (*key, "_sheet", "preco_medio_revenda", "numero_de_postos_pesquisados")])
+    rows = (cleaning.coerce_timestamps(cleaning.coerce_numeric(named))
+            .dropna(subset=["data_inicial", "estado", "produto", "preco_medio_revenda"])
+            .withColumn("weight", C.number_or_null(F.col("numero_de_postos_pesquisados"))))
+    price, town = F.col("preco_medio_revenda"), (F.col("_sheet") == "MUNICIPIOS") & (F.col("weight") > 0)
+    levels = rows.groupBy(*key).agg(
+        F.avg(F.when(F.col("_sheet") == "ESTADOS", price)).alias("published"),
+        (F.sum(F.when(town, price * F.col("weight"))) / F.sum(F.when(town, F.col("weight")))).alias("municipal"),
+        F.coalesce(F.sum(F.when(town, F.col("weight"))), F.lit(0.0)).alias("stations"))
+    return (levels.where("published is not null or municipal is not null")
+            .withColumn("ratio", F.when(F.col("municipal") != 0, F.col("published") / F.col("municipal"))))

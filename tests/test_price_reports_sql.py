@@ -25,6 +25,7 @@ CASES = [
     ("price_band_violations", R.price_band_violations, R.PRICE_BAND_VIOLATIONS_SQL),
     ("duplicate_price_observations", R.duplicate_price_observations, R.DUPLICATE_PRICE_OBSERVATIONS_SQL),
     ("price_outliers", R.price_outliers, R.PRICE_OUTLIERS_SQL),
+    ("reconcile_price_levels", R.reconcile_price_levels, R.RECONCILE_PRICE_LEVELS_SQL),
 ]
 
 _EXPORTED: dict[str, duckdb.DuckDBPyConnection] = {}
