@@ -145,8 +145,8 @@ class Vocabulary:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def with_ids(docs: DataFrame, path: str, decoded: bool = False) -> DataFrame:
-    """``docs`` with ``ids``, the token ids of ``text`` as little-endian unsigned 32-bit integers.
+def with_ids(docs: DataFrame, path: str, decoded: bool = False, id_bytes: int = 4) -> DataFrame:
+    """``docs`` with ``ids``, the token ids of ``text`` as little-endian unsigned integers of ``id_bytes`` bytes.
 
     ``decoded`` adds the bytes that the ids stand for.  A null text has no ids.  The rank file
     ``path`` is read once, on the driver.  An existing column ``ids`` or ``decoded`` is replaced.
@@ -164,6 +164,8 @@ def with_ids(docs: DataFrame, path: str, decoded: bool = False) -> DataFrame:
                 part = batch.slice(lo, hi - lo)
                 ids = [own.encode(text.as_py() or "") for text in part["text"]]
                 found = [ids, [own.decode(i) for i in ids]] if decoded else [ids]
+                if id_bytes != 4:
+                    found[0] = [np.frombuffer(i, "<u4").astype(f"<u{id_bytes}").tobytes() for i in ids]
                 yield pa.record_batch([*part.columns, *(pa.array(f, pa.binary()) for f in found)],
                                       [*part.schema.names, *added])
 

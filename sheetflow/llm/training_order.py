@@ -1,7 +1,8 @@
 """Writes a corpus as token-id shards in training order.
 
-The corpus is one stream of byte ids: the UTF-8 bytes of each text, then ``END``, which UTF-8
-never uses.  The stream is cut into sequences of equal length.  A keyed Feistel permutation,
+The corpus is one stream of token ids: those of each text, then the end id, which is the first one
+that the vocabulary leaves free.  Ids are little-endian unsigned 16-bit integers.  Every text is
+encoded once and its ids are stored; the stream is cut into sequences of equally many ids.  A keyed Feistel permutation,
 walked until it lands inside the range, gives every sequence its slot; it needs no table, no
 sort and no state, and its inverse tells which sequence a slot holds.  Slots are dealt by
 range to shard files.  Every sequence has the same stride, so a trainer reads shards from front
@@ -19,12 +20,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetflow.llm.byte_bpe import Vocabulary, rank_file, with_ids
 from sheetflow.llm.storage import documents, store
-from sheetflow.llm.text_arrays import U64, mix, utf8
+from sheetflow.llm.text_arrays import U64, mix
 from sheetflow.session import new_run_dir
 
-END = 0xFF
+ID_BYTES = 2
 ROUNDS = 6
+#: Rows that follow each other in the stream: those of one block of an input file, in one block of the stored ids.
+UNIT = ["file", "block", "ids_file", "ids_block"]
 
 
 class SlotOrder:
@@ -55,15 +59,24 @@ class SlotOrder:
         return self._walk(slots, self._keys[::-1])
 
 
-def _cut(length: int, per_shard: int, order: SlotOrder, starts: dict[tuple[str, int], int]) -> Callable:
-    """Cuts texts where sequences end; each piece knows its slot."""
+def end_id(path: str) -> int:
+    """The id that ends every text: the first one above those of the rank file ``path``."""
+    with open(path, "rb") as file:
+        end = max(Vocabulary.of(file.read()).tokens) + 1
+    if end >= 1 << 8 * ID_BYTES:
+        raise ValueError(f"token ids up to {end} do not fit {ID_BYTES} bytes")
+    return end
+
+
+def _cut(length: int, per_shard: int, order: SlotOrder, starts: dict[tuple, int], end: bytes) -> Callable:
+    """Cuts the ids of texts where sequences end; each piece knows its slot."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, at = None, 0
         for batch in batches:
-            data, offsets = utf8(batch["text"])
-            size = np.diff(offsets) + 1
+            content = batch["ids"].to_pylist()
+            size = np.array([len(ids) // ID_BYTES + 1 for ids in content], np.int64)
             place = np.zeros(len(size), np.int64)
-            for i, own in enumerate(zip(batch["file"].to_pylist(), batch["block"].to_pylist())):
+            for i, own in enumerate(zip(*(batch[k].to_pylist() for k in UNIT))):
                 if own != block:
                     block, at = own, starts[own]
                 place[i] = at
@@ -74,14 +87,13 @@ def _cut(length: int, per_shard: int, order: SlotOrder, starts: dict[tuple[str,
             sequence = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
             begin = np.maximum(sequence * length - place[doc], 0)
             stop = np.minimum((sequence + 1) * length - place[doc], size[doc])
-            content = data.tobytes()
-            texts = [content[offsets[d] + a:min(offsets[d] + b, offsets[d + 1])] + (b"\xff" if b == size[d] else b"")
-                     for d, a, b in zip(doc.tolist(), begin.tolist(), stop.tolist())]
+            cut = [content[d][a * ID_BYTES:b * ID_BYTES] + (end if b == size[d] else b"")
+                   for d, a, b in zip(doc.tolist(), begin.tolist(), stop.tolist())]
             slot = order.slots(sequence)
             yield pa.record_batch({
                 "shard": (slot // per_shard).astype(np.int32), "slot": slot, "sequence": sequence,
                 "part": (place[doc] + begin) % length, "doc_id": batch["doc_id"].take(pa.array(doc)),
-                "ids": pa.array(texts, pa.binary())})
+                "ids": pa.array(cut, pa.binary())})
     return task
 
 
@@ -89,7 +101,7 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
-def _write(folder: str, length: int, per_shard: int) -> Callable:
+def _write(folder: str, stride: int, per_shard: int, end: bytes) -> Callable:
     """Writes sorted pieces one after the other; a shard gets its name when it is complete."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = fs.FileSystem.from_uri(folder)
@@ -99,7 +111,7 @@ def _write(folder: str, length: int, per_shard: int) -> Callable:
 
         def close() -> None:
             if out is not None:
-                out.write(bytes([END]) * (-done % length))
+                out.write(end * (-done % stride // ID_BYTES))
                 out.close()
                 files.move(temporary, f"{path}/{shard_name(shard)}")
 
@@ -113,8 +125,8 @@ def _write(folder: str, length: int, per_shard: int) -> Callable:
                 if at != slot:
                     if entry:
                         entries.append(entry)
-                    done += -done % length and out.write(bytes([END]) * (-done % length))
-                    slot, entry = at, (at, sequence, own, at % per_shard * length, [])
+                    done += -done % stride and out.write(end * (-done % stride // ID_BYTES))
+                    slot, entry = at, (at, sequence, own, at % per_shard * stride, [])
                 entry[4].append(doc_id)
                 out.write(ids)
                 done += len(ids)
@@ -134,43 +146,51 @@ def _entries(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def write_training_order(docs: DataFrame, folder: str, key: int = 1, length: int = 2048,
-                         shard_bytes: int = 16 << 20) -> DataFrame:
+                         shard_bytes: int = 16 << 20, ranks: str | None = None) -> DataFrame:
     """Writes ``docs`` (``doc_id, text``) under the URI ``folder``; returns one row per sequence.
 
-    Rows are ``slot, sequence, shard, offset, doc_ids``: where a sequence is and whose text it
-    holds.  ``docs`` has to be read from Parquet files without a shuffle in between: the stream
-    follows the files by path and their rows in order, so a task that runs again, or a second
-    run, writes the same shards.  A null text is empty and takes its ``END`` only.  The last
-    sequence is filled up with ``END``.
+    Rows are ``slot, sequence, shard, offset, doc_ids``: where a sequence of ``length`` ids is, in
+    bytes, and whose text it holds.  ``docs`` has to be read from Parquet files without a shuffle in
+    between: the stream follows the files by path and their rows in order, so a task that runs
+    again, or a second run, writes the same shards.  A null text is empty and takes its end id
+    only.  The last sequence is filled up with end ids.  ``ranks`` is the vocabulary's rank file,
+    by default that of ``byte_bpe``.
     """
-    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("_metadata.file_path").alias("file"),
-                         F.col("_metadata.file_block_start").alias("block"))
-    blocks = sorted(placed.groupBy("file", "block").agg(F.sum(F.octet_length("text") + F.lit(1).cast("long"))).collect())
+    ranks = ranks or rank_file()
+    end = end_id(ranks).to_bytes(ID_BYTES, "little")
+    encoded = store(with_ids(docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("block")), ranks, id_bytes=ID_BYTES)
+                    .drop("text"), "token-ids")
+    placed = encoded.select("doc_id", "ids", "file", "block", F.col("_metadata.file_path").alias("ids_file"),
+                            F.col("_metadata.file_block_start").alias("ids_block"))
+    blocks = sorted(placed.groupBy(*UNIT).agg(F.sum((F.octet_length("ids") / ID_BYTES + 1).cast("long"))).collect())
     starts, total = {}, 0
-    for file, block, size in blocks:
-        starts[file, block] = total
+    for *unit, size in blocks:
+        starts[tuple(unit)] = total
         total += size
     sequences = -(-total // length)
-    per_shard = max(1, shard_bytes // length)
-    pieces = placed.mapInArrow(_cut(length, per_shard, SlotOrder(sequences, key), starts),
+    stride = length * ID_BYTES
+    per_shard = max(1, shard_bytes // stride)
+    pieces = placed.mapInArrow(_cut(length, per_shard, SlotOrder(sequences, key), starts, end),
                                "shard int, slot long, sequence long, part long, doc_id long, ids binary")
     return store(pieces.repartitionById(max(1, -(-sequences // per_shard)), F.col("shard"))
                  .sortWithinPartitions("shard", "slot", "part")
-                 .mapInArrow(_write(folder, length, per_shard),
+                 .mapInArrow(_write(folder, stride, per_shard, end),
                              "slot long, sequence long, shard int, offset long, doc_ids array<long>"), "slots")
 
 
-def read_slots(folder: str, start: int, count: int, length: int = 2048, shard_bytes: int = 16 << 20) -> Iterator[bytes]:
-    """The sequences of ``count`` slots from ``start`` on, in training order."""
+def read_slots(folder: str, start: int, count: int, length: int = 2048, shard_bytes: int = 16 << 20) -> Iterator[np.ndarray]:
+    """The token ids of ``count`` slots from ``start`` on, in training order."""
     files, path = fs.FileSystem.from_uri(folder)
-    per_shard = max(1, shard_bytes // length)
+    stride = length * ID_BYTES
+    per_shard = max(1, shard_bytes // stride)
     while count > 0:
         shard, at = divmod(start, per_shard)
         take = min(count, per_shard - at)
         with files.open_input_file(f"{path}/{shard_name(shard)}") as file:
-            file.seek(at * length)
+            file.seek(at * stride)
             for _ in range(take):
-                yield file.read(length)
+                yield np.frombuffer(file.read(stride), "<u2")
         start, count = start + take, count - take
 
 

@@ -171,10 +171,16 @@ def test_shards_hold_the_corpus_in_slot_order(odd_documents, spark):
     folder = training_order.as_uri(new_run_dir(spark, "order"))
     slots = training_order.write_training_order(odd_documents, folder, length=64, shard_bytes=1 << 14).collect()
     held = list(training_order.read_slots(folder, 0, len(slots), length=64, shard_bytes=1 << 14))
-    stream = b"".join(held[r.slot] for r in sorted(slots, key=lambda r: r.sequence))
-    ended = [t.encode() for _, t in texts(odd_documents)]
-    assert Counter(stream.split(b"\xff")[:len(ended)]) == Counter(ended)
-    assert not stream.split(b"\xff", len(ended))[-1].strip(b"\xff")
+    stream = np.concatenate([held[r.slot] for r in sorted(slots, key=lambda r: r.sequence)]).tolist()
+    path = byte_bpe.rank_file()
+    ranks = byte_bpe.Vocabulary(open(path, "rb").read()).ranks
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    end, docs = training_order.end_id(path), texts(odd_documents)
+    ends = [-1] + [i for i, x in enumerate(stream) if x == end]
+    found = [tuple(stream[a + 1:b]) for a, b in zip(ends, ends[1:])]
+    assert end == len(ranks)
+    assert Counter(found[:len(docs)]) == Counter(tuple(known.encode_ordinary(t)) for _, t in docs)
+    assert not any(found[len(docs):]) and len(stream) - ends[len(docs)] - 1 < 64 and stream[-1] == end
     order = training_order.SlotOrder(1001, 5)
     assert (order.sequences(order.slots(np.arange(1001))) == np.arange(1001)).all()
 
