@@ -3,12 +3,13 @@
 A text is its words in lower case with one space between them, and one end mark.  A byte is
 predicted from up to ``ORDER`` bytes before it.  If the longest context in the trie has not been
 followed by the byte, the model escapes to the next shorter one, which leaves out all bytes that
-the longer one would have predicted (symbol exclusion).  A context's escape mass is what its
-pruned followers weigh, plus one for each follower kept.
+the longer one would have predicted (symbol exclusion).  A context's escape mass is one for each of
+its followers.
 
-Counts cover all training text.  The trie keeps a follower if it makes up at least 1 / 2**21 of the
-symbols, so each order has at most 2**21 of them, whatever the corpus.  Equal byte sequences of a
-block of texts are scored once.
+Counts cover all training text, and none is left out.  Contexts that make up about 1 / 2**14 of the
+symbols are frequent: all tasks get them with all their followers.  A byte after six frequent ones is
+scored where its text is read.  Any other goes to the task that its shortest rare context names.
+That task sees every occurrence of the context, and so counts all longer ones itself.
 
 A unigram model of whole words serves as the baseline.  Counts of words that make up at least
 1 / 2**22 of the tokens (at most 2**22 words) are sent to all tasks; those of rarer words are joined.
@@ -28,9 +29,12 @@ from sheetflow.llm.storage import documents, store
 from sheetflow.llm.text_arrays import SPACE, U64, SpanHashes, mix, pieces, utf8, words
 
 ORDER = 6
-TRIE_SHARE = 2**21
+TRIE_SHARE = 2**14
 WORD_SHARE = 2**22
 BLOCK = 2 << 20
+#: Bytes of text from which frequent contexts are chosen, and bytes of text for each task of rare ones.
+SAMPLE = 4 << 20
+RARE_BLOCK = 4 << 20
 
 #: Marks that no word holds: white space.
 START, BETWEEN, END = 0x0D, 0x20, 0x0A
@@ -99,8 +103,46 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
-def _counted(parts: int) -> Callable:
-    """Counts of words and of byte sequences, summed in the task and packed for each of ``parts``."""
+class Frequent:
+    """The frequent contexts of each order; the shorter contexts in a frequent one are frequent, too."""
+
+    def __init__(self, grams: np.ndarray):
+        self._contexts = []
+        for k in range(1, ORDER + 1):
+            contexts, n = np.unique(grams >> U64(8) & U64((1 << 8 * k) - 1), return_counts=True)
+            self._contexts.append(contexts[n * TRIE_SHARE >= len(grams)])
+
+    def orders(self, grams: np.ndarray) -> np.ndarray:
+        """The order of the longest frequent context before each byte."""
+        out = np.zeros(len(grams), np.uint8)
+        left = np.arange(len(grams))
+        for k, contexts in enumerate(self._contexts, 1):
+            if not len(contexts):
+                break
+            own = grams[left] >> U64(8) & U64((1 << 8 * k) - 1)
+            left = left[contexts[np.minimum(np.searchsorted(contexts, own), len(contexts) - 1)] == own]
+            out[left] = k
+        return out
+
+
+def frequent_contexts(texts: DataFrame) -> Frequent:
+    """Chosen from a sample of ``texts`` (``row, text``); the choice moves work, not results."""
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    sample = texts.where(F.pmod(F.xxhash64("row"), F.lit(-(-size // SAMPLE) or 1)) == 0).select(F.substring("text", 1, 1 << 16).alias("text"))
+    grams = [np.zeros(0, U64)]
+    for batch in sample.toArrow().to_batches():
+        data, offsets = utf8(batch["text"])
+        for lo, hi in pieces(offsets):
+            part = offsets[lo:hi + 1]
+            grams.append(text_block(data[part[0]:part[-1]], part - part[0], located=False).grams)
+    return Frequent(np.concatenate(grams))
+
+
+def _counted(parts: int, frequent: Callable[[], Frequent]) -> Callable:
+    """Counts of words and of bytes after frequent contexts, summed in the task and packed for each of ``parts``.
+
+    The top byte of a byte sequence is the order of its context.
+    """
     def packed(is_word: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         part = (mix(keys.view(U64)) % U64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.uint32)
         order = np.argsort(part, kind="stable")
@@ -120,7 +162,9 @@ def _counted(parts: int) -> Callable:
                 block = text_block(data[part[0]:part[-1]], part - part[0], located=False)
                 held[True].append((np.append(block.keys, END_KEY), np.append(block.counts, hi - lo)))
                 grams, counts = np.unique(block.grams, return_counts=True)
-                held[False].append((grams.view(np.int64), counts))
+                order = frequent().orders(grams).astype(U64)
+                grams = grams & ((U64(1) << U64(8) * (order + U64(1))) - U64(1)) | order << U64(56)
+                held[False].append(_summed(grams.view(np.int64), counts))
                 for kind, found in held.items():
                     if len(found) > 1 and sum(len(k) for k, _ in found) > 1_200_000:
                         one = _summed(*(np.concatenate(x) for x in zip(*found)))
@@ -147,12 +191,11 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"is_word": np.full(len(part), is_word), "key": part, "n": n[lo:lo + 100_000]})
 
 
-def summed_chances(trie: ContextTrie, block: Block, texts: int) -> np.ndarray:
-    """Log10 chance of each text; equal byte sequences are looked up once.
+def summed_chances(trie: ContextTrie, grams: np.ndarray, gram_text: np.ndarray, texts: int) -> np.ndarray:
+    """Log10 chance of the bytes of each text; equal byte sequences are looked up once.
 
     The sort key holds the older bytes of a sequence, a hash of all of them, and its place.
     """
-    grams = block.grams
     width = U64(max(1, len(grams)).bit_length())
     rest = U64(34) - width if width < 34 else U64(0)
     key = (grams >> U64(26) << U64(34)) | (mix(grams) >> U64(64 - int(rest)) << width if rest else U64(0))
@@ -163,13 +206,13 @@ def summed_chances(trie: ContextTrie, block: Block, texts: int) -> np.ndarray:
     new = np.ones(len(ordered), bool)
     new[1:] = ordered[1:] != ordered[:-1]
     chances = trie.log_chances(ordered[new])[np.cumsum(new) - 1]
-    return np.bincount(block.gram_text[place], chances, texts)
+    return np.bincount(gram_text[place], chances, texts)
 
 
 class ContextTrie:
     """Followers of each context, by order; ``levels[k]`` are sorted ``(packed bytes, count)``."""
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], texts: int):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
         log = lambda x: np.log10(np.maximum(x, 1))
         self._keys, self._log_n, self._context = [], [], []
         self._first, self._later = [], []
@@ -177,15 +220,8 @@ class ContextTrie:
         for k, (keys, n) in enumerate(levels):
             contexts, at, context = np.unique(keys >> U64(8), return_index=True, return_inverse=True)
             distinct = np.bincount(context, minlength=len(contexts))
-            kept = np.bincount(context, n, len(contexts))
-            if k == 0:
-                total = np.array([kept.sum()]) if len(kept) else kept
-            else:
-                place = np.minimum(np.searchsorted(levels[k - 1][0], contexts), len(levels[k - 1][0]) - 1)
-                started = contexts & U64(0xFF) == START
-                total = np.where(started, texts, levels[k - 1][1][place])
-            total = np.maximum(total, kept)
-            self._first.append((log(total + distinct), log(total - kept + distinct)))
+            total = np.bincount(context, n, len(contexts))
+            self._first.append((log(total + distinct), log(distinct)))
             if lower:
                 under_keys, under_n, under_context, under = lower
                 mask = U64((1 << 8 * k) - 1)
@@ -194,8 +230,8 @@ class ContextTrie:
                 hidden = np.bincount(context, under_n[same], len(contexts))
                 fresh = under["distinct"][parent] - distinct
                 self._later.append((log(under["total"][parent] - hidden + fresh),
-                                    log(under["total"][parent] - under["kept"][parent] + fresh)))
-            lower = (keys, n, context, {"total": total, "kept": kept, "distinct": distinct})
+                                    log(fresh)))
+            lower = (keys, n, context, {"total": total, "distinct": distinct})
             self._keys.append(keys)
             self._log_n.append(np.log10(n).astype(np.float32))
             self._context.append(context.astype(np.int32))
@@ -232,6 +268,8 @@ class ContextTrie:
 
 @dataclass
 class Model:
+    frequent: Frequent
+    levels: list[tuple[np.ndarray, np.ndarray]]
     trie: ContextTrie
     keys: np.ndarray
     counts: np.ndarray
@@ -244,28 +282,104 @@ class Model:
         return np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
 
 
-def fit(counts: DataFrame) -> Model:
-    """The trie and the frequent words, from stored ``is_word, key, n``."""
-    of_words, grams = counts.where("is_word"), counts.where("not is_word")
-    tokens, distinct = of_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    symbols = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    texts = of_words.where(F.col("key") == int(END_KEY)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+def by_order(keys: np.ndarray, n: np.ndarray, longest: np.ndarray, above: np.ndarray | int = -1) -> list[tuple]:
+    """Followers of the contexts of each order over ``above`` and up to ``longest``, with counts."""
     levels = []
     for k in range(ORDER + 1):
-        level = (grams.groupBy(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key")).agg(F.sum("n").alias("n"))
-                 .where(F.col("n") * TRIE_SHARE >= symbols).toArrow())
-        keys, n = level["key"].to_numpy().view(U64), level["n"].to_numpy()
-        order = np.argsort(keys)
-        levels.append((keys[order], n[order]))
+        own = (longest >= k) & (above < k)
+        levels.append(_summed(keys[own] & U64((1 << 8 * (k + 1)) - 1), n[own]))
+    return levels
+
+
+def fit(counts: DataFrame, frequent: Frequent) -> Model:
+    """The trie of frequent contexts and the frequent words, from stored ``is_word, key, n``."""
+    of_words = counts.where("is_word")
+    tokens, distinct = of_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    texts = of_words.where(F.col("key") == int(END_KEY)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    grams = counts.where("not is_word").select("key", "n").toArrow()
+    keys = grams["key"].to_numpy().view(U64)
+    levels = by_order(keys & U64((1 << 56) - 1), grams["n"].to_numpy(), (keys >> U64(56)).astype(np.int64))
     least = -(-tokens // WORD_SHARE)
     head = of_words.where(F.col("n") >= least).select("key", "n").toArrow()
     keys, n = head["key"].to_numpy(), head["n"].to_numpy()
     order = np.argsort(keys)
-    return Model(ContextTrie(levels, texts), keys[order], n[order], least, tokens, distinct, texts)
+    return Model(frequent, levels, ContextTrie(levels), keys[order], n[order], least, tokens, distinct, texts)
+
+
+def _packed(x: np.ndarray) -> bytes:
+    """Numbers by byte place, which compresses well."""
+    return pa.compress(x.view(np.uint8).reshape(len(x), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(x: bytes, n: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(x, n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
+
+
+RARE = "part int, row long, n int, grams binary, texts binary"
+
+
+def _rare(model: Callable[[], Model], parts: int) -> Callable:
+    """Byte sequences after rare contexts, packed for each of ``parts``, with their texts.
+
+    A text is twice its place after ``row``, plus one if it is held out.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = model()
+        for batch in batches:
+            data, offsets = utf8(batch["text"])
+            rows, held_out = batch["row"].to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
+            for lo, hi in pieces(offsets, BLOCK):
+                part = offsets[lo:hi + 1]
+                block = text_block(data[part[0]:part[-1]], part - part[0], located=False)
+                order = m.frequent.orders(block.grams)
+                rare = np.flatnonzero(order < ORDER)
+                rare = rare[np.argsort(block.grams[rare])]
+                grams, k = block.grams[rare], order[rare].astype(U64) + U64(1)
+                to = mix((grams >> U64(8) & ((U64(1) << U64(8) * k) - U64(1))) | k << U64(56)) % U64(parts)
+                place = np.argsort(to.astype(np.uint16 if parts <= 1 << 16 else np.uint32), kind="stable")
+                ends = np.searchsorted(to[place], np.arange(parts + 1, dtype=U64))
+                text = block.gram_text[rare]
+                text = ((rows[lo:hi] - rows[lo])[text] * 2 + held_out[lo:hi][text]).astype(np.uint32)[place]
+                grams = grams[place]
+                filled = np.flatnonzero(np.diff(ends))
+                spans = [slice(ends[i], ends[i + 1]) for i in filled]
+                yield pa.record_batch({
+                    "part": filled.astype(np.int32), "row": np.full(len(filled), rows[lo]),
+                    "n": np.diff(ends)[filled].astype(np.int32),
+                    "grams": pa.array([_packed(np.diff(grams[x], prepend=U64(0))) for x in spans], pa.binary()),
+                    "texts": pa.array([_packed(text[x]) for x in spans], pa.binary())})
+    return task
+
+
+def _rare_scored(model: Callable[[], Model]) -> Callable:
+    """Counts the rare contexts of one part and scores the bytes after them; a row per text."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, rows, learnt = [], [], []
+        for batch in batches:
+            for _, row, n, packed, texts in zip(*(c.to_pylist() for c in batch.columns)):
+                text = _unpacked(texts, n, np.uint32)
+                grams.append(np.cumsum(_unpacked(packed, n, U64), dtype=U64))
+                rows.append(row + (text >> 1).astype(np.int64))
+                learnt.append(text & 1 == 0)
+        if not grams:
+            return
+        m = model()
+        grams, rows, learnt = (np.concatenate(x) for x in (grams, rows, learnt))
+        keys, n = np.unique(grams[learnt], return_counts=True)
+        own = by_order(keys, n, np.full(len(keys), ORDER), m.frequent.orders(keys).astype(np.int64))
+        trie = ContextTrie([_summed(*(np.concatenate(x) for x in zip(*both))) for both in zip(m.levels, own)])
+        rows, text = np.unique(rows, return_inverse=True)
+        yield pa.record_batch({"row": rows, "score": summed_chances(trie, grams, text, len(rows))})
+    return task
 
 
 def _scored(model: Callable[[], Model]) -> Callable:
-    """One row per text, and one for each of its words that is too rare for the frequent ones."""
+    """One row per text, and one for each of its words that is too rare for the frequent ones.
+
+    The score is that of the bytes after frequent contexts.
+    """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model()
         for batch in batches:
@@ -273,7 +387,8 @@ def _scored(model: Callable[[], Model]) -> Callable:
             for lo, hi in pieces(offsets):
                 part, n = offsets[lo:hi + 1], hi - lo
                 block = text_block(data[part[0]:part[-1]], part - part[0])
-                score = summed_chances(m.trie, block, n)
+                known = m.frequent.orders(block.grams) == ORDER
+                score = summed_chances(m.trie, block.grams[known], block.gram_text[known], n)
                 at = np.minimum(np.searchsorted(m.keys, block.keys), max(len(m.keys) - 1, 0))
                 frequent = m.keys[at] == block.keys if len(m.keys) else np.zeros(len(block.keys), bool)
                 base = np.where(frequent, m.base(m.counts[at] if len(m.keys) else 0), 0.0)
@@ -307,12 +422,19 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     are numbered alike on every read.
     """
     numbered = docs.select("doc_id", "text", held_out.alias("held_out"), F.monotonically_increasing_id().alias("row"))
+    context = docs.sparkSession.sparkContext
+    frequent = frequent_contexts(numbered.where("not held_out").select("row", "text"))
+    chosen = context.broadcast(frequent)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = store(numbered.where("not held_out").select("text")
-                   .mapInArrow(_counted(parts), "part int, is_word boolean, keys binary, counts binary")
+                   .mapInArrow(_counted(parts, lambda: chosen.value), "part int, is_word boolean, keys binary, counts binary")
                    .repartitionById(parts, F.col("part")).mapInArrow(_merged, "is_word boolean, key long, n long"), "counts")
-    model = fit(counts)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = context.broadcast(fit(counts, frequent))
+    model = sent.value
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = max(parts, -(-size // RARE_BLOCK))
+    after_rare = (numbered.select("row", "text", "held_out").mapInArrow(_rare(lambda: sent.value, blocks), RARE)
+                  .repartitionById(blocks, F.col("part")).mapInArrow(_rare_scored(lambda: sent.value), "row long, score double"))
     parts = store(numbered.select("row", "text").mapInArrow(
         _scored(lambda: sent.value),
         "row long, key long, n_tokens long, n_known long, base_score double, score double"), "scores")
@@ -320,7 +442,9 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
             .join(counts.where(F.col("is_word") & (F.col("n") < model.least)).select("key", "n"), "key", "left"))
     c = F.coalesce("n", F.lit(0))
     floor = F.lit(model.tokens + 0.1 * (model.distinct + 1))
+    none = [F.lit(0).cast("long").alias(x) for x in ("n_tokens", "n_known")]
     sums = (parts.where("key is null").drop("key")
+            .unionByName(after_rare.select("row", *none, F.lit(0.0).alias("base_score"), "score"))
             .unionByName(rare.select("row", F.lit(0).cast("long").alias("n_tokens"), (c > 0).cast("long").alias("n_known"),
                                      F.log10((c + F.lit(0.1)) / floor).alias("base_score"), F.lit(0.0).alias("score")))
             .groupBy("row").agg(*[F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score")]))

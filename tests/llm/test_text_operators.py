@@ -145,12 +145,29 @@ def test_chances_of_all_bytes_sum_to_one():
     block = language_model.text_block(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
     levels = [np.unique(block.grams & np.uint64((1 << 8 * (k + 1)) - 1), return_counts=True)
               for k in range(language_model.ORDER + 1)]
-    trie = language_model.ContextTrie(levels, 1)
+    trie = language_model.ContextTrie(levels)
     for gram in block.grams[[0, 1, 5, 40]]:
         every = (gram & ~np.uint64(0xFF)) | np.arange(256, dtype=np.uint64)
         assert math.isclose((10 ** trie.log_chances(every)).sum(), 1, rel_tol=1e-6)
 
 
+@pytest.mark.parametrize("share", [2**14, 50, 1])
+def test_scores_count_every_byte_sequence(odd_documents, monkeypatch, share):
+    monkeypatch.setattr(language_model, "TRIE_SHARE", share)
+    docs = texts(odd_documents)
+
+    def grams(text: str) -> np.ndarray:
+        data = np.frombuffer(text.encode(), np.uint8)
+        return language_model.text_block(data, np.array([0, len(data)])).grams
+
+    learnt = np.concatenate([grams(t) for i, t in docs if i is None or i % 3])
+    trie = language_model.ContextTrie([np.unique(learnt & np.uint64((1 << 8 * (k + 1)) - 1), return_counts=True)
+                                       for k in range(language_model.ORDER + 1)])
+    want = sorted((i or 0, trie.log_chances(grams(t)).sum()) for i, t in docs)
+    found = language_model.text_scores(odd_documents, F.coalesce(F.col("doc_id") % 3 == 0, F.lit(False))).collect()
+    assert np.allclose(sorted((r.doc_id or 0, r.score) for r in found), want)
+
+
 def test_classifier_separates_held_out_junk(stored, prose):
     rows = [(i, prose(i, 60) if i % 4 else prose(i, 60).upper(), "en", "a", 0) for i in range(400)]
     labels = stored([(r[0], int(r[0] % 4 > 0), 0) for r in rows], "doc_id long, quality int, toxic int")
