@@ -21,3 +21,8 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table, with this package available to the Python workers."""
     ship_package(spark)
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
+
+
+def as_uri(folder: str) -> str:
+    """The URI of a folder that may be given as a local path."""
+    return folder if ":/" in folder else f"file://{folder}"

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetflow.llm.byte_bpe import Vocabulary, rank_file, with_ids
-from sheetflow.llm.storage import documents, store
+from sheetflow.llm.storage import as_uri, documents, store
 from sheetflow.llm.text_arrays import U64, mix
 from sheetflow.session import new_run_dir
 
@@ -194,10 +194,6 @@ def read_slots(folder: str, start: int, count: int, length: int = 2048, shard_by
         start, count = start + take, count - take
 
 
-def as_uri(folder: str) -> str:
-    return folder if ":/" in folder else f"file://{folder}"
-
-
 def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shards of all documents in training order; one row per sequence."""
     return write_training_order(documents(spark, tables_dir), as_uri(new_run_dir(spark, "training-order")))
