@@ -1,9 +1,12 @@
 """Byte-level BPE with a queue of merge ranks, exact for given ranks and split pattern.
 
-A pre-token is a linked list of tokens.  Every neighbouring pair that can merge waits in the
-bucket of its rank.  A two-level bitmap marks the buckets in use, so the lowest rank is found
-with two find-first-set steps however long the pre-token is; entries whose pair has changed
-meanwhile are skipped.  Merges take O(n log n) in all, also for pre-tokens of megabytes.
+All pre-tokens of a block of text that were not met before are merged together, end to end in one
+linked list of tokens.  Every neighbouring pair that can merge waits in the bucket of its rank.  A
+two-level bitmap marks the buckets in use, so the lowest rank is found with two find-first-set steps
+however much text is queued.  A bucket is merged as a whole; entries whose pair has changed meanwhile
+are skipped, and where pairs overlap, the left one wins.  Merging only makes pairs of higher ranks, as
+a token's rank is above those of its parts, so this gives what merging each pre-token alone would.
+Pre-tokens of megabytes take no longer per byte than short ones.
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,96 +28,109 @@ from sheetflow.llm.text_arrays import pieces, utf8
 #: How texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF = 256
+#: Bytes of text that are encoded together, and pre-tokens whose ids a worker keeps.
+BLOCK = 4 << 20
+HELD = 400_000
+#: Longer pre-tokens are not kept.
+LONG = 64
 
 
 class RankQueue:
-    """Positions by rank; ``pop`` gives the leftmost one of the lowest rank."""
+    """Positions by rank; ``pop`` gives all those of the lowest rank."""
 
     def __init__(self) -> None:
-        self._buckets: dict[int, list[int]] = {}
+        self._buckets: dict[int, list[np.ndarray]] = {}
         self._leaves: dict[int, int] = {}
         self._top = 0
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self._buckets[rank] = [position]
-        leaf = rank // LEAF
-        self._leaves[leaf] = self._leaves.get(leaf, 0) | 1 << rank % LEAF
-        self._top |= 1 << leaf
-
-    def pop(self) -> tuple[int, int]:
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        order = np.argsort(ranks)
+        ranks, positions = ranks[order], positions[order]
+        first = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1])) if len(ranks) else order
+        cuts = [*first.tolist(), len(ranks)]
+        for rank, lo, hi in zip(ranks[first].tolist(), cuts, cuts[1:]):
+            if rank in self._buckets:
+                self._buckets[rank].append(positions[lo:hi])
+            else:
+                self._buckets[rank] = [positions[lo:hi]]
+                leaf = rank // LEAF
+                self._leaves[leaf] = self._leaves.get(leaf, 0) | 1 << rank % LEAF
+                self._top |= 1 << leaf
+
+    def pop(self) -> tuple[int, np.ndarray]:
         leaf = (self._top & -self._top).bit_length() - 1
         bits = self._leaves[leaf]
         rank = leaf * LEAF + (bits & -bits).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self._leaves[leaf] = bits = bits & (bits - 1)
-            if not bits:
-                self._top &= self._top - 1
-        return rank, position
+        self._leaves[leaf] = bits = bits & (bits - 1)
+        if not bits:
+            self._top &= self._top - 1
+        return rank, np.concatenate(self._buckets.pop(rank))
 
     def __bool__(self) -> bool:
         return self._top > 0
 
 
-def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The token ids of one pre-token."""
-    if piece in ranks:
-        return [ranks[piece]]
-    n = len(piece)
-    following, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    pair: list[int | None] = [ranks.get(piece[i:i + 2]) for i in range(n - 1)] + [None]
-    queue = RankQueue()
-    for i, rank in enumerate(pair):
-        if rank is not None:
-            queue.push(rank, i)
-    while queue:
-        rank, i = queue.pop()
-        if pair[i] != rank:
-            continue
-        gone = following[i]
-        end = following[i] = following[gone]
-        pair[gone] = None
-        if end < n:
-            before[end] = i
-            pair[i] = ranks.get(piece[i:following[end]])
-            if pair[i] is not None:
-                queue.push(pair[i], i)
-        else:
-            pair[i] = None
-        left = before[i]
-        if left >= 0:
-            pair[left] = ranks.get(piece[left:end])
-            if pair[left] is not None:
-                queue.push(pair[left], left)
-    out, i = [], 0
-    while i < n:
-        out.append(ranks[piece[i:following[i]]])
-        i = following[i]
-    return out
-
-
-class Encoded(dict):
-    """Ids of the pre-tokens seen of late, as bytes; at most twice ``size`` are held."""
-
-    def __init__(self, ranks: dict[bytes, int], size: int = 80_000):
-        super().__init__()
-        self._ranks, self._size, self._older = ranks, size, {}
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._older.get(piece)
-        if ids is None:
-            ids = np.array(merged(piece.encode(), self._ranks), "<u4").tobytes()
-        if len(self) >= self._size:
-            self._older = dict(self)
-            self.clear()
-        if len(piece) < 64:
-            self[piece] = ids
-        return ids
+class Merger:
+    """Merges many pre-tokens at once; a pair of tokens is one number, its rank is looked up in a sorted array."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._bytes = np.full(256, -1, np.int64)
+        for token, rank in ranks.items():
+            if len(token) == 1:
+                self._bytes[token[0]] = rank
+        #: Stands between pre-tokens and merges with nothing.
+        self._gap = max(ranks.values()) + 1
+        pairs = {}
+        for token, rank in ranks.items():
+            for k in range(1, len(token)):
+                left, right = ranks.get(token[:k]), ranks.get(token[k:])
+                if left is not None and right is not None:
+                    pairs[left * (self._gap + 1) + right] = rank
+        self._pairs = np.array(sorted(pairs), np.int64)
+        self._ranks = np.array([pairs[key] for key in self._pairs.tolist()], np.int64)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, -1 for those that do not merge."""
+        keys = left * (self._gap + 1) + right
+        at = np.minimum(np.searchsorted(self._pairs, keys), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == keys, self._ranks[at], -1)
+
+    def __call__(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of the pre-tokens, end to end, and where those of each one end."""
+        sizes = np.array([len(piece) for piece in pieces])
+        n = int(sizes.sum()) + len(pieces)
+        ends = np.cumsum(sizes + 1) - 1
+        token = np.full(n, self._gap)
+        text = np.ones(n, bool)
+        text[ends] = False
+        token[text] = self._bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        following, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        pair = np.append(self._rank(token[:-1], token[1:]), -1)
+        queue = RankQueue()
+        start = np.flatnonzero(pair >= 0)
+        queue.push(pair[start], start)
+        while queue:
+            rank, at = queue.pop()
+            at = at[pair[at] == rank]
+            at.sort()
+            gone = following[at]
+            overlap = np.append(False, gone[:-1] == at[1:])
+            if overlap.any():
+                run = np.arange(len(at))
+                odd = (run - np.maximum.accumulate(np.where(overlap, 0, run))) % 2 == 1
+                at, gone = at[~odd], gone[~odd]
+            after = following[gone]
+            following[at], before[after] = after, at
+            token[at], token[gone], pair[gone] = rank, -1, -1
+            left = before[at]
+            left = left[(left >= 0) & (token[left] != rank)]
+            changed = np.concatenate([at, left])
+            pair[changed] = ranks = self._rank(token[changed], token[following[changed]])
+            ranks = np.flatnonzero(ranks >= 0)
+            queue.push(pair[changed[ranks]], changed[ranks])
+        kept = token >= 0
+        kept &= text
+        return token[kept], np.cumsum(kept)[ends]
 
 
 class Vocabulary:
@@ -127,8 +142,10 @@ class Vocabulary:
         lines = (line.split() for line in content.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.encoded = Encoded(self.ranks)
-        self.split = regex.compile(PATTERN).findall
+        self._merged = Merger(self.ranks)
+        self._split = regex.compile(PATTERN).findall
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, content: bytes) -> Vocabulary:
@@ -138,8 +155,30 @@ class Vocabulary:
             cls._loaded[key] = cls(content)
         return cls._loaded[key]
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.encoded.__getitem__, self.split(text)))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text.  Those of up to twice ``HELD`` pre-tokens are kept for later texts."""
+        if len(self._recent) >= HELD:
+            self._recent, self._older = {}, self._recent
+        split = [self._split(text) for text in texts]
+        known, new = self._recent, {}
+        for piece in set().union(*split).difference(known):
+            if piece in self._older:
+                known[piece] = self._older[piece]
+            else:
+                content = piece.encode()
+                if content in self.ranks:
+                    known[piece] = self.ranks[content].to_bytes(4, "little")
+                else:
+                    new[piece] = content
+        if new:
+            ids, ends = self._merged(list(new.values()))
+            content, cuts = ids.astype("<u4").tobytes(), (4 * ends).tolist()
+            known.update(zip(new, map(content.__getitem__, map(slice, [0, *cuts], cuts))))
+        found = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) >= LONG:
+                del known[piece]
+        return found
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -160,9 +199,9 @@ def with_ids(docs: DataFrame, path: str, decoded: bool = False, id_bytes: int =
         own = Vocabulary.of(content.value)
         for batch in batches:
             _, offsets = utf8(batch["text"])
-            for lo, hi in pieces(offsets, 2 << 20):
+            for lo, hi in pieces(offsets, BLOCK):
                 part = batch.slice(lo, hi - lo)
-                ids = [own.encode(text.as_py() or "") for text in part["text"]]
+                ids = own.encode([text or "" for text in part["text"].to_pylist()])
                 found = [ids, [own.decode(i) for i in ids]] if decoded else [ids]
                 if id_bytes != 4:
                     found[0] = [np.frombuffer(i, "<u4").astype(f"<u{id_bytes}").tobytes() for i in ids]

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetflow.session import new_run_dir, ship_package
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
+def store(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Writes ``df`` as Parquet under the shared work folder and reads it back.
 
-    Later steps then restart from the stored rows when an executor is lost.
+    Later steps then restart from the stored rows when an executor is lost.  ``options`` are the writer's.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from sheetflow.llm.text_arrays import U64, mix
 from sheetflow.session import new_run_dir
 
 ID_BYTES = 2
+#: Ids are stored and shuffled compressed; only the shards hold them as they are.
+STORED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "6"}
 ROUNDS = 6
 #: Rows that follow each other in the stream: those of one block of an input file, in one block of the stored ids.
 UNIT = ["file", "block", "ids_file", "ids_block"]
@@ -72,6 +75,7 @@ def _cut(length: int, per_shard: int, order: SlotOrder, starts: dict[tuple, int]
     """Cuts the ids of texts where sequences end; each piece knows its slot."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, at = None, 0
+        pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             content = batch["ids"].to_pylist()
             size = np.array([len(ids) // ID_BYTES + 1 for ids in content], np.int64)
@@ -87,7 +91,7 @@ def _cut(length: int, per_shard: int, order: SlotOrder, starts: dict[tuple, int]
             sequence = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
             begin = np.maximum(sequence * length - place[doc], 0)
             stop = np.minimum((sequence + 1) * length - place[doc], size[doc])
-            cut = [content[d][a * ID_BYTES:b * ID_BYTES] + (end if b == size[d] else b"")
+            cut = [pack(content[d][a * ID_BYTES:b * ID_BYTES] + (end if b == size[d] else b""))
                    for d, a, b in zip(doc.tolist(), begin.tolist(), stop.tolist())]
             slot = order.slots(sequence)
             yield pa.record_batch({
@@ -108,6 +112,7 @@ def _write(folder: str, stride: int, per_shard: int, end: bytes) -> Callable:
         files.create_dir(path, recursive=True)
         shard, out, temporary, done = None, None, "", 0
         slot, entry, entries = None, None, []
+        unpack = zstandard.ZstdDecompressor().decompress
 
         def close() -> None:
             if out is not None:
@@ -128,6 +133,7 @@ def _write(folder: str, stride: int, per_shard: int, end: bytes) -> Callable:
                     done += -done % stride and out.write(end * (-done % stride // ID_BYTES))
                     slot, entry = at, (at, sequence, own, at % per_shard * stride, [])
                 entry[4].append(doc_id)
+                ids = unpack(ids)
                 out.write(ids)
                 done += len(ids)
             if len(entries) >= 1000:
@@ -160,7 +166,7 @@ def write_training_order(docs: DataFrame, folder: str, key: int = 1, length: int
     end = end_id(ranks).to_bytes(ID_BYTES, "little")
     encoded = store(with_ids(docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file"),
                                          F.col("_metadata.file_block_start").alias("block")), ranks, id_bytes=ID_BYTES)
-                    .drop("text"), "token-ids")
+                    .drop("text"), "token-ids", **STORED)
     placed = encoded.select("doc_id", "ids", "file", "block", F.col("_metadata.file_path").alias("ids_file"),
                             F.col("_metadata.file_block_start").alias("ids_block"))
     blocks = sorted(placed.groupBy(*UNIT).agg(F.sum((F.octet_length("ids") / ID_BYTES + 1).cast("long"))).collect())
