@@ -24,6 +24,10 @@ from sheetflow.session import new_run_dir
 _CATALOG_NAME = re.compile(r"^[A-Za-z0-9_]+$")
 
 
+#: The external table that notes which loads are stored.
+LOADS = "sheetflow_loads"
+
+
 class TableExistsError(RuntimeError):
     """The target table of a create already exists."""
 
@@ -113,9 +117,8 @@ class TableSpace:
 class JdbcTables:
     """The same append and evolution operations against an external database over JDBC.
 
-    Spark's JDBC writer commits per partition, so a failed append can leave part
-    of a load; callers that need all-or-nothing should load a staging table and
-    swap it in the database.
+    Spark's JDBC writer commits per partition, so a failed ``append`` can leave part
+    of its rows.  ``append_loads`` stores each load whole or not at all, and only once.
     """
 
     def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None):
@@ -123,7 +126,11 @@ class JdbcTables:
         self.url = url
         self.properties = dict(properties or {})
 
-    def _execute(self, sql: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        self._transaction([(sql, ()) for sql in statements])
+
+    def _transaction(self, statements: list[tuple[str, tuple[str, ...]]]) -> None:
+        """Runs statements with their text parameters; all take effect, or none does."""
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
@@ -132,10 +139,16 @@ class JdbcTables:
             jvm.java.lang.Class.forName(self.properties["driver"])
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
-            stmt = conn.createStatement()
-            stmt.execute(sql)
-            stmt.close()
+            conn.setAutoCommit(False)
+            for sql, values in statements:
+                statement = conn.prepareStatement(sql)
+                for i, value in enumerate(values, start=1):
+                    statement.setString(i, value)
+                statement.execute()
+                statement.close()
+            conn.commit()
         finally:
+            conn.rollback()
             conn.close()
 
     def column_type(self, dtype: T.DataType) -> str:
@@ -155,9 +168,15 @@ class JdbcTables:
             return common.get().databaseTypeDefinition()
         raise TypeError(f"no JDBC column type for {dtype.simpleString()}")
 
-    def read(self, table: str) -> DataFrame:
-        return (self.spark.read.option("preferTimestampNTZ", "true")
-                .jdbc(self.url, _dq(table), properties=self.properties))
+    def read(self, table: str, column: str | None = None, points: list[float] | None = None) -> DataFrame:
+        """The table, over one connection or over one for each range of a number ``column`` between ``points``."""
+        read = self.spark.read.option("preferTimestampNTZ", "true")
+        if not column or not points:
+            return read.jdbc(self.url, _dq(table), properties=self.properties)
+        name, cuts = _dq(column), sorted({int(p) for p in points})
+        ranges = [f"{name} > {lo} AND {name} <= {hi}" for lo, hi in zip(cuts, cuts[1:])]
+        return read.jdbc(self.url, _dq(table), properties=self.properties,
+                         predicates=[f"{name} IS NULL OR {name} <= {cuts[0]}", *ranges, f"{name} > {cuts[-1]}"])
 
     def exists(self, table: str) -> bool:
         try:
@@ -189,8 +208,43 @@ class JdbcTables:
         df.write.mode("append").jdbc(self.url, _dq(table), properties=props)
 
 
+    def append_loads(self, df: DataFrame, table: str, load: str) -> list[str]:
+        """Appends ``df`` by column name, one load for each value of its text column ``load``, in that order.
+
+        All rows go to a staging table first, in parallel.  One transaction for each load then moves its
+        rows and notes it in the table ``LOADS``, so a load that is killed leaves nothing behind and one
+        that is run again appends nothing.  The first load creates the table with the columns of ``df``.
+        Later on, columns that the table lacks are dropped, and those that ``df`` lacks are null.
+        Returns the loads appended now.
+        """
+        if not self.exists(LOADS):
+            names = f"{_dq('table_name')} VARCHAR(200) NOT NULL, {_dq('load_key')} VARCHAR(200) NOT NULL"
+            self._execute(f"CREATE TABLE {_dq(LOADS)} ({names}, PRIMARY KEY ({_dq('table_name')}, {_dq('load_key')}))")
+        done = [r[0] for r in self.read(LOADS).where(F.col("table_name") == table).select("load_key").collect()]
+        fresh = df.where(F.col(q(load)).isNotNull() & ~F.col(q(load)).isin(done))
+        loads = sorted(r[0] for r in fresh.select(q(load)).distinct().collect())
+        if not loads:
+            return []
+        self.create_if_absent(table, df.drop(load).schema)
+        held = set(self.read(table).columns)
+        columns = [c for c in df.columns if c != load and c in held]
+        staging = f"staging_{uuid.uuid4().hex}"
+        names = ", ".join(map(_dq, columns))
+        try:
+            (fresh.select(F.col(q(load)).alias("_load"), *[q(c) for c in columns]).write
+             .option("createTableColumnTypes", "_load VARCHAR(200)").jdbc(self.url, _dq(staging), properties=self.properties))
+            for key in loads:
+                self._transaction([
+                    (f"INSERT INTO {_dq(LOADS)} VALUES (?, ?)", (table, key)),
+                    (f"INSERT INTO {_dq(table)} ({names}) SELECT {names} FROM {_dq(staging)} WHERE {_dq('_load')} = ?", (key,))])
+        finally:
+            if self.exists(staging):
+                self._execute(f"DROP TABLE {_dq(staging)}")
+        return loads
+
+
 def _dq(name: str) -> str:
-    if len(name.encode("utf-8")) > 128:
+    if len(name.encode("utf-8")) > 63:
         raise ValueError(f"identifier {name!r} is too long for a JDBC database")
     return '"' + name.replace('"', '""') + '"'
 
