@@ -14,6 +14,7 @@ edition stay available, tagged with their url, for the revenue reports.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from sheetflow.operators import cleaning, widen
 from sheetflow.operators.cleaning import q
 from sheetflow.plans.context import stored
 from sheetflow.session import new_run_dir
-from sheetflow.sinks.tables import TableSpace
+from sheetflow.sinks.tables import TableExistsError, TableSpace
 from sheetflow.sources import transport
 from sheetflow.sources import workbooks as W
 from sheetflow.sources.inputs import input_table
@@ -158,6 +159,22 @@ def dedupe_within(df: DataFrame, within=("url",), order_col: str = "row_number")
             .agg(F.min(order_col).alias("first_row"), F.count("*").alias("copies")))
 
 
+def cleaned_sheets(rows: DataFrame, keys: DataFrame,
+                   stored_schema: Callable[[str], T.StructType | None]) -> dict[str, DataFrame]:
+    """Each sheet's cleaned rows with ``url`` and ``row_number``, from typed sheet ``rows``.
+
+    ``keys`` gives the ``edition_key`` of each ``path``.  A sheet has the columns of its table, which
+    ``stored_schema`` finds by name, or else those of the first edition.
+    """
+    good = W.data_rows(rows)
+    schemas = fixed_schemas(good, keys)
+    for sheet in schemas:
+        if (held := stored_schema(table_name(sheet))) is not None:
+            schemas[sheet] = [(f.name, f.dataType.simpleString()) for f in held.fields]
+    normalized = widen.normalize_headers(good, "slug")
+    return {sheet: clean_sheet(normalized, sheet, columns) for sheet, columns in schemas.items()}
+
+
 def load_editions(spark: SparkSession, pages: DataFrame, files: DataFrame,
                   space: TableSpace | None = None) -> BulletinLoad:
     """Loads every edition named by ``pages`` into one table per sheet of ``space``."""
@@ -169,18 +186,10 @@ def load_editions(spark: SparkSession, pages: DataFrame, files: DataFrame,
         rows = decode_editions(spark, land_root, new_run_dir(spark, "bulletin-sheet-rows"))
     else:
         rows = spark.createDataFrame([], W.SHEET_ROWS)
-    good = W.data_rows(rows)
-    normalized = widen.normalize_headers(good, "slug")
-    existing = {}
-    for sheet in [r["sheet"] for r in good.select("sheet").distinct().collect()]:
-        if space.exists(table_name(sheet)):
-            existing[sheet] = [(f.name, f.dataType.simpleString()) for f in space.schema(table_name(sheet)).fields]
-    schemas = fixed_schemas(good, keys)
-    schemas.update(existing)
     tagged, conformed, fixed = {}, {}, {}
-    for sheet, columns in schemas.items():
-        clean = clean_sheet(normalized, sheet, columns).checkpoint()
-        conformed[sheet] = clean
+    stored_schema = lambda table: space.schema(table) if space.exists(table) else None
+    for sheet, clean in cleaned_sheets(rows, keys, stored_schema).items():
+        conformed[sheet] = clean = clean.checkpoint()
         distinct = dedupe_within(clean).checkpoint()
         tagged[sheet] = distinct
         space.append(distinct.drop("url", "first_row", "copies"), table_name(sheet))
@@ -196,7 +205,7 @@ def load_editions(spark: SparkSession, pages: DataFrame, files: DataFrame,
     rejected = (fetched.where(~F.col("ok")).select("url").unionByName(file_fail)
                 .select("url", F.lit(None).cast("string").alias("sheet"),
                         F.lit(0).cast("bigint").alias("rows_appended")))
-    sheets = list(schemas) + [r["sheet"] for r in sheet_fail.select("sheet").distinct().collect()]
+    sheets = list(tagged) + [r["sheet"] for r in sheet_fail.select("sheet").distinct().collect()]
     names = {s: table_name(s) for s in sheets if s is not None}
     name = F.create_map(*[F.lit(x) for kv in names.items() for x in kv]) if names else None
     report = (loaded.withColumn("status", F.lit("loaded"))
@@ -365,7 +374,7 @@ def create_table_as(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot = space.create_table_as(bulletin_uf_table(spark, tables_dir), "uf_snapshot")
     try:
         space.create_table_as(bulletin_uf_table(spark, tables_dir).limit(0), "uf_snapshot")
-    except Exception:
+    except TableExistsError:
         return snapshot
     raise RuntimeError("creating an existing table did not fail")
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from sheetflow.functions import columns as C
 from sheetflow.operators import cleaning, widen
-from sheetflow.operators.cleaning import q
+from sheetflow.operators.cleaning import project, q
 from sheetflow.plans.context import stored
 from sheetflow.plans.harvest import harvested_root
 from sheetflow.session import new_run_dir
@@ -44,13 +44,6 @@ PRICE_COLUMNS = [
 ]
 
 
-def project(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """Exactly ``columns`` (name, type), null where ``df`` lacks one."""
-    have = set(df.columns)
-    return df.select(*[(F.col(q(n)).cast(t) if n in have else F.lit(None).cast(t)).alias(n)
-                       for n, t in columns])
-
-
 # -- decoding ------------------------------------------------------------------
 
 def price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
