@@ -11,6 +11,7 @@ audit steps all read that copy, so no workbook is decoded twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +25,7 @@ from sheetflow.plans.context import stored
 from sheetflow.plans.harvest import harvested_root
 from sheetflow.session import new_run_dir
 from sheetflow.sinks.files import read_landed
+from sheetflow.sinks.shared_table import SharedTable
 from sheetflow.sinks.tables import TableSpace
 from sheetflow.sources import workbooks as W
 
@@ -173,6 +175,15 @@ def load_frame(frame: PriceFrame, space: TableSpace, table: str = PRICE_TABLE,
     return PriceLoad(space, table, appended, added, frame.rejects)
 
 
+def load_shared(files: DataFrame, table: SharedTable) -> int:
+    """Loads ``files`` (``path, content``) that ``table`` lacks while other loads may do the same."""
+    fresh = files.join(table.paths().select(F.col("_path").alias("path")), "path", "left_anti")
+    out = new_run_dir(table.spark, "price-sheet-rows")
+    W.read_sheets(fresh, HEADER_SKIP_ROWS).write.parquet(out)
+    rows = price_frame(table.spark.read.schema(W.SHEET_ROWS).parquet(out)).typed
+    return table.append(rows.withColumnRenamed("id", "source_id"), ["_sheet_index", "_row"])
+
+
 def loaded_prices(spark: SparkSession, tables_dir: str) -> PriceLoad:
     """The price table after one load of this harvest (run once per application)."""
     def build() -> PriceLoad:
@@ -208,6 +219,18 @@ def load_prices_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project(space.read(PRICE_TABLE), cols)
 
 
+def load_prices_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two loads of the same files that start together on a table which does not exist yet."""
+    root = new_run_dir(spark, "shared-prices")
+    files = price_files(spark, tables_dir).select("path", "content")
+    with ThreadPoolExecutor(2) as pool:
+        for load in [pool.submit(load_shared, files, SharedTable(spark, root)) for _ in range(2)]:
+            load.result()
+    names = ("id", "_path", "_sheet", "_row", "data_inicial", "estado", "municipio", "produto", "preco_medio_revenda",
+             "valor_de_referencia", "data_de_publicacao")
+    return project(SharedTable(spark, root).read(), [c for c in PRICE_COLUMNS if c[0] in names])
+
+
 def evolve_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns of the price table after a load, with the file whose load added each."""
     load = loaded_prices(spark, tables_dir)
