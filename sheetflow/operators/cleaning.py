@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetflow.functions import columns as C
-from sheetflow.functions.names import fold_name, slug_name, unique_names
 
 # Cell texts that the bulletin cleaning treats as missing (whole cell, case-sensitive).
 NULL_TOKENS = ("", "NA", "N/A", "null", "NULL")
@@ -31,20 +30,6 @@ def rename_all(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[F.col(q(old)).alias(new) for old, new in zip(df.columns, names)])
 
 
-def slug_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Renames columns by the strict slug rule (``Cód. UF`` to ``c_d_uf``)."""
-    data = [c for c in df.columns if c not in keep]
-    new = dict(zip(data, unique_names([slug_name(c) for c in data])))
-    return rename_all(df, [new.get(c, c) for c in df.columns])
-
-
-def fold_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Renames columns by the folding rule (``PREÇO MÉDIO`` to ``preco_medio``)."""
-    data = [c for c in df.columns if c not in keep]
-    new = dict(zip(data, unique_names([fold_name(c) for c in data])))
-    return rename_all(df, [new.get(c, c) for c in df.columns])
-
-
 def null_sentinels(df: DataFrame, columns: list[str] | None = None,
                    tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Text cells equal to a token (whole cell, case-sensitive, untrimmed) become null."""
@@ -55,26 +40,6 @@ def null_sentinels(df: DataFrame, columns: list[str] | None = None,
         for c in df.columns])
 
 
-def drop_blank_rows(df: DataFrame, data_columns: list[str]) -> DataFrame:
-    """Drops rows in which every data column is null (lineage columns do not count)."""
-    if not data_columns:
-        return df.limit(0)
-    any_value = F.lit(False)
-    for c in data_columns:
-        any_value = any_value | F.col(q(c)).isNotNull()
-    return df.where(any_value)
-
-
-def standardize_dates(df: DataFrame, columns: list[str] | None = None,
-                      on_error: str = "keep") -> DataFrame:
-    """``d/M/yyyy`` text becomes ``yyyy-MM-dd`` text; other text is kept (or nulled)."""
-    targets = set(columns if columns is not None else
-                  [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)])
-    keep = on_error == "keep"
-    return df.select(*[C.iso_date_text(F.col(q(c)), keep).alias(c) if c in targets else F.col(q(c))
-                       for c in df.columns])
-
-
 def price_column_type(name: str) -> str:
     """``double`` for names with a numeric keyword, ``timestamp_ntz`` for ``data``, else ``string``."""
     if any(k in name for k in NUMERIC_KEYWORDS):
@@ -99,20 +64,6 @@ def coerce_timestamps(df: DataFrame, contains=TIMESTAMP_KEYWORDS,
                        for c in df.columns])
 
 
-def conform_to_schema(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Exactly ``schema``'s columns in its order: extras dropped, gaps null, values cast (try)."""
-    present = set(df.columns)
-    cols = [F.col(q(k)) for k in keep]
-    for f in schema.fields:
-        if f.name in keep:
-            continue
-        if f.name in present:
-            cols.append(F.col(q(f.name)).try_cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
 def prefix_columns(df: DataFrame, prefix: str) -> DataFrame:
     """Renames each column to ``<prefix>_<column>``; types are kept."""
     return rename_all(df, [f"{prefix}_{c}" for c in df.columns])

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,27 +69,23 @@ def editions(pages: DataFrame) -> DataFrame:
 
 # -- typing ---------------------------------------------------------------------
 
-def _type_of_kinds():
-    return F.expr(f"""
-  CASE
-    WHEN size(kinds) = 0 THEN 'string'
-    WHEN forall(kinds, k -> k = {INTEGER}) THEN 'bigint'
-    WHEN forall(kinds, k -> k = {INTEGER} OR k = {FLOAT}) THEN 'double'
-    WHEN forall(kinds, k -> k = {DATETIME}) THEN 'timestamp_ntz'
-    WHEN forall(kinds, k -> k = {BOOLEAN}) THEN 'boolean'
-    ELSE 'string'
-  END""")
-
-
-def infer_types(rows: DataFrame, keys=("path", "sheet")) -> DataFrame:
-    """``*keys, ordinal, column_name, data_type`` from the kinds of all non-null cells."""
-    cells = rows.select(*keys, "header", F.posexplode("kinds").alias("pos", "kind"))
-    return (cells.groupBy(*keys, "pos")
-            .agg(F.first("header").alias("header"),
-                 F.array_sort(F.collect_set(F.when(F.col("kind") > 0, F.col("kind")))).alias("kinds"))
+def _type_of_kinds(kinds: Column) -> Column:
+    """The type that holds all kinds of non-null cells, given as bits."""
+    only = lambda *allowed: kinds.bitwiseAND(F.lit(~sum(1 << k for k in allowed))) == 0
+    return (F.when(kinds == 0, "string").when(only(INTEGER), "bigint").when(only(INTEGER, FLOAT), "double")
+            .when(only(DATETIME), "timestamp_ntz").when(only(BOOLEAN), "boolean").otherwise("string"))
+
+
+def infer_types(sheet_rows: DataFrame, keys=("path", "sheet")) -> DataFrame:
+    """``*keys, ordinal, column_name, data_type`` from the kinds of all non-null cells.
+
+    Each sheet brings one set of bits for each column, so sheets are merged without their cells.
+    """
+    columns = W.column_kinds(sheet_rows).select(*keys, "header", F.posexplode("kinds").alias("pos", "kinds"))
+    no_null = F.col("kinds").cast("int").bitwiseAND(F.lit(~1))
+    return (columns.groupBy(*keys, "pos").agg(F.first("header").alias("header"), F.bit_or(no_null).alias("kinds"))
             .select(*keys, (F.col("pos") + 1).cast("int").alias("ordinal"),
-                    F.get(F.col("header"), F.col("pos")).alias("column_name"),
-                    _type_of_kinds().alias("data_type")))
+                    F.get(F.col("header"), F.col("pos")).alias("column_name"), _type_of_kinds(F.col("kinds")).alias("data_type")))
 
 
 # -- the load ---------------------------------------------------------------------
@@ -120,14 +116,13 @@ def decode_editions(spark: SparkSession, land_root: str, out: str) -> DataFrame:
     return spark.read.schema(W.SHEET_ROWS).parquet(out)
 
 
-def fixed_schemas(good: DataFrame, keys: DataFrame) -> dict[str, list[tuple[str, str]]]:
+def fixed_schemas(sheet_rows: DataFrame, keys: DataFrame) -> dict[str, list[tuple[str, str]]]:
     """Per sheet, the slugged columns and types of the first edition (by key) holding it."""
-    first = (good.select("path", "sheet").distinct().join(keys, "path")
+    first = (W.column_kinds(sheet_rows).select("path", "sheet").join(keys, "path")
              .groupBy("sheet").agg(F.min_by("path", "edition_key").alias("path")))
-    first_rows = good.join(first, ["sheet", "path"], "left_semi")
+    first_rows = sheet_rows.join(first, ["sheet", "path"], "left_semi")
     types = infer_types(first_rows).collect()
-    layouts = (widen.normalize_headers(first_rows.select("path", "sheet", "header")
-                                       .dropDuplicates(["path", "sheet"]), "slug").collect())
+    layouts = widen.normalize_headers(W.column_kinds(first_rows).select("path", "sheet", "header"), "slug").collect()
     by_sheet: dict[str, list[tuple[str, str]]] = {}
     kind = {(r["sheet"], r["ordinal"]): r["data_type"] for r in types}
     for lay in layouts:
@@ -167,7 +162,7 @@ def cleaned_sheets(rows: DataFrame, keys: DataFrame,
     ``stored_schema`` finds by name, or else those of the first edition.
     """
     good = W.data_rows(rows)
-    schemas = fixed_schemas(good, keys)
+    schemas = fixed_schemas(rows, keys)
     for sheet in schemas:
         if (held := stored_schema(table_name(sheet))) is not None:
             schemas[sheet] = [(f.name, f.dataType.simpleString()) for f in held.fields]
@@ -277,8 +272,7 @@ def read_sheets_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each bulletin sheet column's type, decided from the kinds of its non-null cells."""
-    rows = W.data_rows(loaded_bulletin(spark, tables_dir).rows)
-    return infer_types(rows).withColumnRenamed("path", "url")
+    return infer_types(loaded_bulletin(spark, tables_dir).rows).withColumnRenamed("path", "url")
 
 
 def _sheet_rows_cnae(spark, tables_dir) -> DataFrame:

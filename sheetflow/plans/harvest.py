@@ -38,8 +38,12 @@ def crawled_links(index_pages: DataFrame) -> DataFrame:
 
 def price_links(index_pages: DataFrame) -> DataFrame:
     """Surveyed-year price workbook links: ``page_id, page_url, pos, href, url, year, file_name``."""
-    pages = index_pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    return L.resolve_links(L.filter_links(L.extract_links(pages)))
+    return L.resolve_links(L.filter_links(L.extract_links(index_pages)))
+
+
+def crawled(index_pages: DataFrame) -> DataFrame:
+    """Pages whose crawl succeeded; a harvest follows only their links."""
+    return index_pages.where(F.col("http_status") == 200)
 
 
 def held_targets(spark: SparkSession, listing: DataFrame, landed_root: str | None) -> DataFrame:
@@ -58,7 +62,7 @@ def harvest(spark: SparkSession, index_pages: DataFrame, responses: DataFrame,
     ``max_batches`` bounds how many commits this run makes (a time-boxed run).
     A later run skips everything already landed, so it resumes where this stopped.
     """
-    return harvest_links(spark, price_links(index_pages), responses, listing, landed_root,
+    return harvest_links(spark, price_links(crawled(index_pages)), responses, listing, landed_root,
                          batches, max_batches)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sheetflow.functions import columns as C
 from sheetflow.operators import cleaning
+from sheetflow.operators.joins import join_with_nulls
 from sheetflow.plans.prices import decoded_rows, price_frame, price_rows, project
 
 HOLDOUT_WEEKS = 8
@@ -226,13 +227,16 @@ def duplicate_price_observations(spark: SparkSession, tables_dir: str) -> DataFr
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipal prices more than five median absolute deviations from the week's median."""
-    rows = _municipal(spark, tables_dir).select("id", "data_inicial", "produto",
-                                                F.col("preco_medio_revenda").alias("price"))
+    return outliers(_municipal(spark, tables_dir).select("id", "data_inicial", "produto", F.col("preco_medio_revenda").alias("price")))
+
+
+def outliers(rows: DataFrame) -> DataFrame:
+    """Rows of ``id, data_inicial, produto, price`` far from the median of their week and product; a null product is one, too."""
     key = ["data_inicial", "produto"]
     med = rows.groupBy(*key).agg(F.median("price").alias("median"))
-    dev = rows.join(med, key).withColumn("dev", F.abs(F.col("price") - F.col("median")))
+    dev = join_with_nulls(rows, med, key).withColumn("dev", F.abs(F.col("price") - F.col("median")))
     mad = dev.groupBy(*key).agg(F.median("dev").alias("mad"))
-    out = dev.join(mad, key).where((F.col("mad") > 0) & (F.col("dev") > OUTLIER_MADS * F.col("mad")))
+    out = join_with_nulls(dev, mad, key).where((F.col("mad") > 0) & (F.col("dev") > OUTLIER_MADS * F.col("mad")))
     return out.select("id", "data_inicial", "produto", "price", "median", "mad",
                       ((F.col("price") - F.col("median")) / F.col("mad")).alias("score"))
 

@@ -9,7 +9,9 @@ is known before any workbook is opened:
 
 A file that does not open emits one row with ``level = 'file'`` and its error; a
 sheet that does not decode emits one row with ``level = 'sheet'``; such failures
-contribute no data rows.  Data rows carry their sheet's header so that later
+contribute no data rows.  A sheet with data rows also emits one row with
+``level = 'columns'``, whose ``kinds`` tell which kinds of cells each column holds:
+bit k for kind k.  Data rows carry their sheet's header so that later
 steps need no join to find a cell's column.
 """
 
@@ -169,10 +171,15 @@ def _reader(skip_rows: int, overrides: dict[str, int]):
                 if table is None:
                     continue
                 header, data_rows = table
+                met = None
                 for row_number, cells, kinds in data_rows:
+                    bits = [1 << k for k in kinds]
+                    met = bits if met is None else [a | b for a, b in zip(met, bits)]
                     buf.add(path, index, name, row_number, header, cells, kinds, None, None)
                     if len(buf) >= _BATCH_ROWS:
                         yield buf.flush()
+                if met is not None:
+                    buf.add(path, index, name, None, header, None, met, None, "columns")
         if len(buf):
             yield buf.flush()
     return run
@@ -196,4 +203,9 @@ def data_rows(sheet_rows: DataFrame) -> DataFrame:
 
 def rejects(sheet_rows: DataFrame) -> DataFrame:
     """``path, level, sheet, error``: one row per file that does not open or sheet that fails."""
-    return sheet_rows.where(F.col("level").isNotNull()).select("path", "level", "sheet", "error")
+    return sheet_rows.where(F.col("level").isin("file", "sheet")).select("path", "level", "sheet", "error")
+
+
+def column_kinds(sheet_rows: DataFrame) -> DataFrame:
+    """``path, sheet, header, kinds``: the kinds of cells in each column of a sheet, as bits."""
+    return sheet_rows.where(F.col("level") == "columns").select("path", "sheet", "header", "kinds")
