@@ -106,7 +106,11 @@ def alike(left: Column, right: Column) -> Column:
 
 
 def with_fingerprints(texts: DataFrame, columns: list[str]) -> DataFrame:
-    """``texts`` with a column ``<name>_print`` for each of the text ``columns``, computed in one pass."""
+    """``texts`` with a column ``<name>_print`` for each of the text ``columns``, computed in one pass.
+
+    An existing column of that name is replaced.
+    """
+    texts = texts.drop(*[f"{name}_print" for name in columns if f"{name}_print" not in columns])
     added = [T.StructField(f"{name}_print", T.BinaryType()) for name in columns]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

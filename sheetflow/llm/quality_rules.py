@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.llm.storage import documents, store
+from sheetflow.llm.storage import documents, free_name, store
 
 WINDOW = 8
 SPACE = r"[\x20\x09-\x0D]+"
@@ -144,9 +144,10 @@ def judged(docs: DataFrame, labels: DataFrame, limit: float = 0.05, alpha: float
 
 
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep."""
-    kept = judged(docs, labels).where("kept").select("_row")
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(kept, "_row", "left_semi").drop("_row")
+    """The rows of ``docs`` that the rules keep, with all their columns."""
+    row = free_name(docs, "_row")
+    kept = judged(docs, labels).where("kept").select(F.col("_row").alias(row))
+    return docs.withColumn(row, F.monotonically_increasing_id()).join(kept, row, "left_semi").drop(row)
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetflow.llm.similar_documents import group_starts, whole_groups
-from sheetflow.llm.storage import documents, store
+from sheetflow.llm.storage import documents, free_name, store
 from sheetflow.llm.text_arrays import U64, SpanHashes, mix, pieces, utf8
 
 PIECE = 32
@@ -227,7 +227,7 @@ def without_repeats(docs: DataFrame, length: int = 100, cut: str = "cut") -> Dat
     order keeps its text, also when doc_id is repeated; null doc_ids rank last.  ``docs`` has
     to be a stored table, so that its rows are numbered alike on every read.
     """
-    row, spans, text = "_row", "_spans", F.coalesce("text", F.lit(""))
+    row, spans, text = free_name(docs, "_row"), free_name(docs, "_spans"), F.coalesce("text", F.lit(""))
     numbered = docs.withColumn(row, F.monotonically_increasing_id())
     found = repeated_spans(numbered.select(
         F.col(row).alias("row"), F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), text.alias("text")), length)
@@ -236,11 +236,15 @@ def without_repeats(docs: DataFrame, length: int = 100, cut: str = "cut") -> Dat
 
 
 def trimmed_documents(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``docs`` with the repeats cut from ``text``; characters cut in half go as a whole."""
-    text = _readable(F.col("_cut.kept"))
-    return (without_repeats(docs, length, "_cut")
-            .withColumn("text", F.when(F.col("_cut.n_removed") > 0, text).otherwise(F.col("text")))
-            .withColumn("n_chars", F.when(F.col("_cut.n_removed") > 0, F.length("text").cast("long"))
+    """``docs`` with the repeats cut from ``text``; characters cut in half go as a whole.
+
+    ``n_chars`` follows the text; other columns are kept as they are.
+    """
+    cut = free_name(docs, "_cut")
+    text, changed = _readable(F.col(f"{cut}.kept")), F.col(f"{cut}.n_removed") > 0
+    return (without_repeats(docs, length, cut)
+            .withColumn("text", F.when(changed, text).otherwise(F.col("text")))
+            .withColumn("n_chars", F.when(changed, F.length("text").cast("long"))
                         .otherwise(F.col("n_chars")))
             .select(docs.columns))
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.llm.storage import documents, store
+from sheetflow.llm.storage import documents, free_name, store
 from sheetflow.llm.text_arrays import U64, mix, pieces, shingles, utf8
 from sheetflow.operators.components import connected_components
 
@@ -305,10 +305,10 @@ def similarity_classes(docs: DataFrame, threshold: float = 0.8, recall: float =
 
 
 def one_per_class(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when one document of each similarity class is kept."""
-    kept = similarity_classes(docs).where("stays").select(F.col("row").alias("_row"))
-    return (docs.withColumn("_row", F.monotonically_increasing_id())
-            .join(kept, "_row", "left_semi").drop("_row"))
+    """The rows of ``docs`` that stay when one document of each similarity class is kept, with all their columns."""
+    row = free_name(docs, "_row")
+    kept = similarity_classes(docs).where("stays").select(F.col("row").alias(row))
+    return docs.withColumn(row, F.monotonically_increasing_id()).join(kept, row, "left_semi").drop(row)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

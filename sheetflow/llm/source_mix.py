@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetflow.llm.storage import documents, store
+from sheetflow.llm.storage import documents, free_name, store
 
 MOST = 3
 BLOCK = 10_000
@@ -134,11 +134,15 @@ def mixed(docs: DataFrame, seed: int = 1) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it; a part counts from one half on."""
-    plan = mixed(docs).select("_row", (F.col("copies") + (2 * F.col("part") >= F.greatest("size", F.lit(1))).cast("int"))
-                              .alias("_copies"))
-    return (docs.withColumn("_row", F.monotonically_increasing_id()).join(plan.where("_copies > 0"), "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns))
+    """The rows of ``docs``, each as often as the mix takes it; a part counts from one half on.
+
+    Other columns are kept as they are.
+    """
+    row, copies, copy = (free_name(docs, name) for name in ("_row", "_copies", "_copy"))
+    taken = F.col("copies") + (2 * F.col("part") >= F.greatest("size", F.lit(1))).cast("int")
+    plan = mixed(docs).select(F.col("_row").alias(row), taken.alias(copies)).where(F.col(copies) > 0)
+    return (docs.withColumn(row, F.monotonically_increasing_id()).join(plan, row)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), copies))).drop(row, copies, copy))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,15 +114,42 @@ def test_rules_reject_junk_and_keep_good_texts(stored, prose):
     assert sorted(r[0] for r in kept) == list(range(300))
 
 
-def test_mix_meets_its_targets(odd_documents, stored, prose):
-    docs = stored([(i, prose(i, 1 + i % 90), "en", "abcd"[min(i % 9, 3)], 0) for i in range(800)])
-    for table in (docs, odd_documents):
-        plan = source_mix.mixed(table).cache()
-        taken = F.col("copies") * F.col("size") + F.col("part")
-        for r in plan.groupBy("target").agg(F.sum(taken).alias("taken")).collect():
-            assert r.target == 0 or r.taken % r.target < 2 or -r.taken % r.target < 2
-        assert not plan.where(taken > 3 * F.col("size")).count()
-        assert sorted(plan.collect()) == sorted(source_mix.mixed(table).collect())
+def shared_words(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """The words each source should give, by handing out shares until no source is above three times its size."""
+    order = sorted(sizes, key=lambda source: (source is None, source or ""))
+    weights = {source: k % 3 + 1 for k, source in enumerate(order)}
+    targets, left, open_ = {}, float(sum(sizes.values())), set(order)
+    while open_:
+        share = {source: left * weights[source] / sum(weights[s] for s in open_) for source in open_}
+        full = {source for source in open_ if share[source] > 3 * sizes[source]}
+        if not full:
+            return {**targets, **share}
+        targets |= {source: 3.0 * sizes[source] for source in full}
+        left -= sum(3.0 * sizes[source] for source in full)
+        open_ -= full
+    return targets
+
+
+@pytest.mark.parametrize("sources", [["a", "b", "c", "d"], ["a", "b", None, "é"], ["x"]])
+def test_mix_meets_its_targets(stored, prose, sources):
+    rows = [(i, prose(i, 1 + i % 90), "en", sources[min(i % 9, len(sources) - 1)], 0) for i in range(800)]
+    docs = stored(rows)
+    plan = source_mix.mixed(docs).collect()
+    source = {r[0]: r[3] for r in rows}
+    sizes, taken = Counter(), Counter()
+    for r in plan:
+        sizes[source[r.doc_id]] += r.size
+        taken[source[r.doc_id]] += r.copies * r.size + r.part
+        assert r.copies * r.size + r.part <= 3 * r.size
+    want = shared_words(sizes)
+    assert all(abs(r.target - want[source[r.doc_id]]) < 1e-6 for r in plan)
+    assert all(abs(taken[s] - want[s]) < 2 and taken[s] > 0 for s in sizes)
+    assert sorted(plan) == sorted(source_mix.mixed(docs).collect())
+
+
+def test_mix_of_odd_rows_takes_no_text_too_often(odd_documents):
+    plan = source_mix.mixed(odd_documents).collect()
+    assert len(plan) == odd_documents.count() and all(r.copies * r.size + r.part <= 3 * r.size for r in plan)
 
 
 @pytest.mark.parametrize("share", [2**22, 20])
