@@ -178,10 +178,48 @@ def load_frame(frame: PriceFrame, space: TableSpace, table: str = PRICE_TABLE,
 def load_shared(files: DataFrame, table: SharedTable) -> int:
     """Loads ``files`` (``path, content``) that ``table`` lacks while other loads may do the same."""
     fresh = files.join(table.paths().select(F.col("_path").alias("path")), "path", "left_anti")
-    out = new_run_dir(table.spark, "price-sheet-rows")
-    W.read_sheets(fresh, HEADER_SKIP_ROWS).write.parquet(out)
-    rows = price_frame(table.spark.read.schema(W.SHEET_ROWS).parquet(out)).typed
-    return table.append(rows.withColumnRenamed("id", "source_id"), ["_sheet_index", "_row"])
+    return table.append(shared_rows(stored_sheet_rows(fresh)), SHEET_ORDER, with_digest(fresh))
+
+
+SHEET_ORDER = ["_sheet_index", "_row"]
+
+
+def with_digest(files: DataFrame) -> DataFrame:
+    return files.withColumn("digest", F.md5("content"))
+
+
+def stored_sheet_rows(files: DataFrame) -> DataFrame:
+    """The sheet rows of ``files``, decoded once."""
+    out = new_run_dir(files.sparkSession, "price-sheet-rows")
+    W.read_sheets(files, HEADER_SKIP_ROWS).write.parquet(out)
+    return files.sparkSession.read.schema(W.SHEET_ROWS).parquet(out)
+
+
+def shared_rows(sheet_rows: DataFrame) -> DataFrame:
+    return price_frame(sheet_rows).typed.withColumnRenamed("id", "source_id")
+
+
+@dataclass
+class Republished:
+    """Files whose rows were replaced, and those whose new content does not decode, with the reason."""
+
+    replaced: DataFrame
+    failed: DataFrame
+
+
+def replace_republished(files: DataFrame, table: SharedTable) -> Republished:
+    """Replaces the rows of those ``files`` (``path, content``) that ``table`` holds with other content.
+
+    A file that does not open, or has a sheet that does not decode, keeps its old rows.  Replaced rows
+    get new ids; all others stay as they are.
+    """
+    held = table.paths().select(F.col("_path").alias("path"), F.col("digest").alias("held"))
+    changed = with_digest(files).join(held, "path").where(F.col("digest") != F.col("held")).drop("held").checkpoint()
+    sheet_rows = stored_sheet_rows(changed)
+    failed = W.rejects(sheet_rows)
+    sound = changed.join(failed, "path", "left_anti")
+    table.append(shared_rows(sheet_rows.join(failed.select("path"), "path", "left_anti")), SHEET_ORDER, sound, replace=True)
+    return Republished(sound.select("path"), failed)
 
 
 def loaded_prices(spark: SparkSession, tables_dir: str) -> PriceLoad:

@@ -4,7 +4,8 @@ A load writes its rows to a folder of its own and then publishes them with an en
 Entries are numbered without gaps, and a number can be taken only once: the entry is written aside and
 then moved to its name, which fails if the name exists.  A load that comes second takes the next number.
 Each file belongs to the first entry that has it, so files that two loads brought are stored by one of
-them only.  An entry also fixes its range of ids, right after that of the entry before.
+them only.  An entry that replaces files takes them over, so a reader sees a file's old rows or its new
+ones.  An entry also fixes its range of ids, right after that of the entry before.
 
 A load that is stopped has no entry, and nothing of it can be seen.  The table's folder has to be on a
 local disk or on a file system whose moves are atomic, such as HDFS.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sheetflow.operators.cleaning import q
 
-_FILES = "load string, path string"
+_FILES = "load string, path string, digest string"
 
 
 class SharedTable:
@@ -35,7 +36,7 @@ class SharedTable:
         self._local = self._files.getScheme() == "file"
 
     def entries(self) -> list[dict]:
-        """Published loads in order: ``load, first_id, rows``."""
+        """Published loads in order: ``load, first_id, rows, replaces``."""
         found = []
         while self._files.exists(name := self._path(self._entry(len(found)))):
             stream = self._files.open(name)
@@ -75,17 +76,20 @@ class SharedTable:
             return False
 
     def paths(self) -> DataFrame:
-        """``_path, load, first_id`` of every published file, from the first load that has it."""
+        """``_path, load, first_id, digest`` of every published file, from the load that its rows belong to."""
         entries = self.entries()
-        numbered = self.spark.createDataFrame([(e["load"], k, e["first_id"]) for k, e in enumerate(entries)],
-                                              "load string, number int, first_id bigint")
+        rank = lambda k, entry: k + 1 if entry["replaces"] else -k
+        numbered = self.spark.createDataFrame([(e["load"], rank(k, e), e["first_id"]) for k, e in enumerate(entries)],
+                                              "load string, rank int, first_id bigint")
         files = self.spark.read.schema(_FILES).parquet(f"{self.root}/files") if entries else self.spark.createDataFrame([], _FILES)
         return (files.join(F.broadcast(numbered), "load").groupBy(F.col("path").alias("_path"))
-                .agg(F.min_by(F.struct("load", "first_id"), "number").alias("first")).select("_path", "first.load", "first.first_id"))
+                .agg(F.max_by(F.struct("load", "first_id", "digest"), "rank").alias("own")).select("_path", "own.*"))
 
-    def append(self, rows: DataFrame, order: list[str]) -> int:
+    def append(self, rows: DataFrame, order: list[str], files: DataFrame, replace: bool = False) -> int:
         """Stores and publishes ``rows``; ids rise in the order of ``_path`` and ``order``.  Returns the number of rows.
 
+        ``files`` (``path, digest``) lists all files of the load, also those without rows.  With ``replace``,
+        their earlier rows are no longer shown.
         ``order`` is a part of the file, whose rows are numbered apart from those of others, and a row number.
         """
         load = uuid.uuid4().hex
@@ -94,17 +98,17 @@ class SharedTable:
         sizes = (rows.groupBy("_path", part).agg(F.count("*").alias("_size"))
                  .withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0))).checkpoint())
         count = sizes.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
-        if not count:
+        files.select("path", "digest").distinct().write.parquet(f"{self.root}/files/load={load}")
+        if self.spark.read.parquet(f"{self.root}/files/load={load}").isEmpty():
             return 0
         place = F.row_number().over(Window.partitionBy("_path", part).orderBy(row))
         data = [F.col(q(c)) for c in rows.columns if c not in ("id", part)]
         (rows.join(sizes, ["_path", part]).select((F.col("_before") + place - 1).alias("id"), *data)
          .write.parquet(f"{self.root}/rows/load={load}"))
-        sizes.select("_path").distinct().select(F.col("_path").alias("path")).write.parquet(f"{self.root}/files/load={load}")
         while True:
             entries = self.entries()
             first = entries[-1]["first_id"] + entries[-1]["rows"] if entries else 1
-            if self._take(len(entries), {"load": load, "first_id": first, "rows": count}):
+            if self._take(len(entries), {"load": load, "first_id": first, "rows": count, "replaces": replace}):
                 return count
 
     def read(self) -> DataFrame:

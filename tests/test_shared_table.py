@@ -44,3 +44,16 @@ def test_two_loads_give_the_table_of_one(spark, sf001):
     one = prices.load_prices(spark, sf001).select(both.columns).drop("id")
     assert both.count() == one.count() == both.select("id").distinct().count()
     assert both.drop("id").exceptAll(one).isEmpty()
+
+
+def test_only_changed_files_are_replaced(spark, files):
+    table = SharedTable(spark, new_run_dir(spark, "shared"))
+    cut, same = workbook([["PRODUTO"], ["x"]], damaged=True, sheets=2), book("a", 2)
+    prices.load_shared(files({"a": same, "b": book("b", 1), "c": book("c", 1), "d": b"", "e": book("e", 1)}), table)
+    new = files({"a": same, "b": book("new", 2), "c": cut, "d": book("d", 1), "e": workbook([]), "other": book("o", 1)})
+    for _ in range(2):
+        done = prices.replace_republished(new, table)
+        assert sorted(map(tuple, table.read().select("id", "_path", "produto").collect())) == [
+            (1, "a", "a0"), (2, "a", "a1"), (4, "c", "c0"), (6, "b", "new0"), (7, "b", "new1"), (8, "d", "d0")]
+        assert {r.path for r in done.failed.collect()} == {"c"}
+    assert done.replaced.isEmpty()
