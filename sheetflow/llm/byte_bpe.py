@@ -29,8 +29,8 @@ from sheetflow.llm.text_arrays import pieces, utf8
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF = 256
 #: Bytes of text that are encoded together, and pre-tokens whose ids a worker keeps.
-BLOCK = 4 << 20
-HELD = 400_000
+BLOCK = 2 << 20
+HELD = 120_000
 #: Longer pre-tokens are not kept.
 LONG = 64
 
