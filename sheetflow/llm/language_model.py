@@ -8,8 +8,10 @@ its followers.
 
 Counts cover all training text, and none is left out.  Contexts that make up about 1 / 2**14 of the
 symbols are frequent: all tasks get them with all their followers.  A byte after six frequent ones is
-scored where its text is read.  Any other goes to the task that its shortest rare context names.
-That task sees every occurrence of the context, and so counts all longer ones itself.
+scored where its text is read.  Any other is scored by the task that its shortest rare context names.
+Each block of texts sends that task its distinct byte sequences, with their counts in training texts,
+and gets back one chance for each.  So the task knows every occurrence of the context, and counts all
+longer ones itself.
 
 A unigram model of whole words serves as the baseline.  Counts of words that make up at least
 1 / 2**22 of the tokens (at most 2**22 words) are sent to all tasks; those of rarer words are joined.
@@ -32,9 +34,11 @@ ORDER = 6
 TRIE_SHARE = 2**14
 WORD_SHARE = 2**22
 BLOCK = 2 << 20
-#: Bytes of text from which frequent contexts are chosen, and bytes of text for each task of rare ones.
+#: Bytes of text from which frequent contexts are chosen, bytes of text that send each byte sequence
+#: once, and bytes of text for each task of rare contexts.
 SAMPLE = 4 << 20
-RARE_BLOCK = 4 << 20
+SHARED = 8 << 20
+RARE_BLOCK = 12 << 20
 
 #: Marks that no word holds: white space.
 START, BETWEEN, END = 0x0D, 0x20, 0x0A
@@ -191,8 +195,8 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"is_word": np.full(len(part), is_word), "key": part, "n": n[lo:lo + 100_000]})
 
 
-def summed_chances(trie: ContextTrie, grams: np.ndarray, gram_text: np.ndarray, texts: int) -> np.ndarray:
-    """Log10 chance of the bytes of each text; equal byte sequences are looked up once.
+def runs(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``values, which, place`` with ``values[which] == grams[place]``; few values repeat.
 
     The sort key holds the older bytes of a sequence, a hash of all of them, and its place.
     """
@@ -201,12 +205,11 @@ def summed_chances(trie: ContextTrie, grams: np.ndarray, gram_text: np.ndarray,
     key = (grams >> U64(26) << U64(34)) | (mix(grams) >> U64(64 - int(rest)) << width if rest else U64(0))
     key |= np.arange(len(grams), dtype=U64)
     key.sort()
-    place = (key & ((U64(1) << width) - U64(1))).astype(np.int64)
+    place = (key & ((U64(1) << width) - U64(1))).astype(np.int32)
     ordered = grams[place]
     new = np.ones(len(ordered), bool)
     new[1:] = ordered[1:] != ordered[:-1]
-    chances = trie.log_chances(ordered[new])[np.cumsum(new) - 1]
-    return np.bincount(gram_text[place], chances, texts)
+    return ordered[new], np.cumsum(new, dtype=np.int32) - np.int32(1), place
 
 
 class ContextTrie:
@@ -317,95 +320,137 @@ def _unpacked(x: bytes, n: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
 
 
-RARE = "part int, row long, n int, grams binary, texts binary"
+BLOCKS = "block long, texts array<string>, held_out array<boolean>"
+SEQUENCES = "part int, block long, n int, grams binary, counts binary"
+CHANCES = "block long, part int, n int, chances binary"
 
 
-def _rare(model: Callable[[], Model], parts: int) -> Callable:
-    """Byte sequences after rare contexts, packed for each of ``parts``, with their texts.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in rows of about ``SHARED`` bytes; ``block`` is the row number of the first, and the others follow it."""
+    for batch in batches:
+        _, offsets = utf8(batch["text"])
+        for lo, hi in pieces(offsets, SHARED):
+            listed = lambda name: pa.ListArray.from_arrays(pa.array([0, hi - lo], pa.int32()), batch[name].slice(lo, hi - lo))
+            yield pa.record_batch({"block": batch["row"].slice(lo, 1), "texts": listed("text"), "held_out": listed("held_out")})
+
+
+def after_rare(frequent: Frequent, grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``grams`` after rare contexts, ordered by the part that counts the context, and those parts."""
+    order = frequent.orders(grams)
+    rare = np.flatnonzero(order < ORDER)
+    k = order[rare].astype(U64) + U64(1)
+    to = mix((grams[rare] >> U64(8) & ((U64(1) << U64(8) * k) - U64(1))) | k << U64(56)) % U64(parts)
+    to = to.astype(np.uint16 if parts <= 1 << 16 else np.uint32)
+    place = np.argsort(to, kind="stable")
+    return rare[place], to[place]
+
 
-    A text is twice its place after ``row``, plus one if it is held out.
+def _sequences(model: Callable[[], Model], parts: int) -> Callable:
+    """The distinct byte sequences after rare contexts of each block, packed for each of ``parts``.
+
+    ``counts`` are those in training texts.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model()
         for batch in batches:
-            data, offsets = utf8(batch["text"])
-            rows, held_out = batch["row"].to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
-            for lo, hi in pieces(offsets, BLOCK):
-                part = offsets[lo:hi + 1]
-                block = text_block(data[part[0]:part[-1]], part - part[0], located=False)
-                order = m.frequent.orders(block.grams)
-                rare = np.flatnonzero(order < ORDER)
-                rare = rare[np.argsort(block.grams[rare])]
-                grams, k = block.grams[rare], order[rare].astype(U64) + U64(1)
-                to = mix((grams >> U64(8) & ((U64(1) << U64(8) * k) - U64(1))) | k << U64(56)) % U64(parts)
-                place = np.argsort(to.astype(np.uint16 if parts <= 1 << 16 else np.uint32), kind="stable")
-                ends = np.searchsorted(to[place], np.arange(parts + 1, dtype=U64))
-                text = block.gram_text[rare]
-                text = ((rows[lo:hi] - rows[lo])[text] * 2 + held_out[lo:hi][text]).astype(np.uint32)[place]
-                grams = grams[place]
-                filled = np.flatnonzero(np.diff(ends))
-                spans = [slice(ends[i], ends[i + 1]) for i in filled]
+            for i in range(len(batch)):
+                data, offsets = utf8(batch["texts"][i].values)
+                learnt = ~batch["held_out"][i].values.to_numpy(zero_copy_only=False)
+                found = []
+                for lo, hi in pieces(offsets, BLOCK):
+                    cut = offsets[lo:hi + 1]
+                    block = text_block(data[cut[0]:cut[-1]], cut - cut[0], located=False)
+                    values, which, place = runs(block.grams)
+                    found.append((values, np.bincount(which, learnt[lo:hi][block.gram_text[place]]).astype(np.int64)))
+                grams, counts = _summed(*(np.concatenate(x) for x in zip(*found)))
+                place, to = after_rare(m.frequent, grams, parts)
+                grams, counts = grams[place], counts[place].astype(np.uint32)
+                ends = np.flatnonzero(np.diff(to.astype(np.int64), prepend=-1, append=parts))
+                spans = [slice(a, b) for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.record_batch({
-                    "part": filled.astype(np.int32), "row": np.full(len(filled), rows[lo]),
-                    "n": np.diff(ends)[filled].astype(np.int32),
+                    "part": to[ends[:-1]].astype(np.int32), "block": np.full(len(spans), batch["block"][i].as_py()),
+                    "n": np.diff(ends).astype(np.int32),
                     "grams": pa.array([_packed(np.diff(grams[x], prepend=U64(0))) for x in spans], pa.binary()),
-                    "texts": pa.array([_packed(text[x]) for x in spans], pa.binary())})
+                    "counts": pa.array([_packed(counts[x]) for x in spans], pa.binary())})
     return task
 
 
-def _rare_scored(model: Callable[[], Model]) -> Callable:
-    """Counts the rare contexts of one part and scores the bytes after them; a row per text."""
+def _chances(model: Callable[[], Model]) -> Callable:
+    """Counts the rare contexts of one part and returns to each block the chances of its byte sequences."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, rows, learnt = [], [], []
+        sent, grams, counts = [], [], []
         for batch in batches:
-            for _, row, n, packed, texts in zip(*(c.to_pylist() for c in batch.columns)):
-                text = _unpacked(texts, n, np.uint32)
+            for part, block, n, packed, learnt in zip(*(c.to_pylist() for c in batch.columns)):
+                sent.append((block, part, n))
                 grams.append(np.cumsum(_unpacked(packed, n, U64), dtype=U64))
-                rows.append(row + (text >> 1).astype(np.int64))
-                learnt.append(text & 1 == 0)
+                counts.append(_unpacked(learnt, n, np.uint32))
         if not grams:
             return
         m = model()
-        grams, rows, learnt = (np.concatenate(x) for x in (grams, rows, learnt))
-        keys, n = np.unique(grams[learnt], return_counts=True)
+        grams, place = np.unique(np.concatenate(grams), return_inverse=True)
+        n = np.bincount(place, np.concatenate(counts)).astype(np.int64)
+        keys, n = grams[n > 0], n[n > 0]
         own = by_order(keys, n, np.full(len(keys), ORDER), m.frequent.orders(keys).astype(np.int64))
         trie = ContextTrie([_summed(*(np.concatenate(x) for x in zip(*both))) for both in zip(m.levels, own)])
-        rows, text = np.unique(rows, return_inverse=True)
-        yield pa.record_batch({"row": rows, "score": summed_chances(trie, grams, text, len(rows))})
+        chances = trie.log_chances(grams).astype(np.float32)[place]
+        blocks, parts, sizes = (np.array(x) for x in zip(*sent))
+        cut = np.split(chances, np.cumsum(sizes)[:-1])
+        yield pa.record_batch({"block": blocks, "part": parts.astype(np.int32), "n": sizes.astype(np.int32),
+                               "chances": pa.array([_packed(x) for x in cut], pa.binary())})
     return task
 
 
-def _scored(model: Callable[[], Model]) -> Callable:
-    """One row per text, and one for each of its words that is too rare for the frequent ones.
-
-    The score is that of the bytes after frequent contexts.
-    """
+def _scored(model: Callable[[], Model], parts: int) -> Callable:
+    """Scores each block, which comes before the chances of its byte sequences, ordered by part."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model()
+        m, block, chances = model(), None, []
         for batch in batches:
-            data, offsets = utf8(batch["text"])
-            for lo, hi in pieces(offsets):
-                part, n = offsets[lo:hi + 1], hi - lo
-                block = text_block(data[part[0]:part[-1]], part - part[0])
-                known = m.frequent.orders(block.grams) == ORDER
-                score = summed_chances(m.trie, block.grams[known], block.gram_text[known], n)
-                at = np.minimum(np.searchsorted(m.keys, block.keys), max(len(m.keys) - 1, 0))
-                frequent = m.keys[at] == block.keys if len(m.keys) else np.zeros(len(block.keys), bool)
-                base = np.where(frequent, m.base(m.counts[at] if len(m.keys) else 0), 0.0)
-                per_text = lambda values: np.bincount(block.word_text, values[block.word], n)
-                row = batch["row"].to_numpy()[lo:hi]
-                yield _rows(row, None, np.bincount(block.word_text, minlength=n) + 1,
-                            per_text(frequent.astype(float)) + (m.texts > 0), per_text(base) + m.base(np.array(m.texts)),
-                            score)
-                if m.least > 1:
-                    rare = np.flatnonzero(~frequent[block.word])
-                    yield _rows(row[block.word_text[rare]], block.keys[block.word[rare]])
-                elif not frequent.all():
-                    unseen = per_text((~frequent).astype(float))
-                    yield _rows(row, None, base=unseen * m.base(np.array(0)))
+            for i in range(len(batch)):
+                if batch["part"][i].as_py() >= 0:
+                    chances.append(_unpacked(batch["chances"][i].as_py(), batch["n"][i].as_py(), np.float32))
+                    continue
+                if block:
+                    yield from _block_scores(m, *block, chances, parts)
+                block, chances = (batch["block"][i].as_py(), batch["texts"][i].values), []
+        if block:
+            yield from _block_scores(m, *block, chances, parts)
     return task
 
 
+def _block_scores(m: Model, first: int, texts: pa.Array, chances: list[np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+    """Rows to add up for each text, and one for each of its words that is too rare for the frequent ones."""
+    data, offsets = utf8(texts)
+    rows = first + np.arange(len(texts))
+    found = []
+    for lo, hi in pieces(offsets):
+        cut, n, row = offsets[lo:hi + 1], hi - lo, rows[lo:hi]
+        block = text_block(data[cut[0]:cut[-1]], cut - cut[0])
+        values, which, place = runs(block.grams)
+        found.append((values, which, (lo + block.gram_text[place]).astype(np.int32)))
+        at = np.minimum(np.searchsorted(m.keys, block.keys), max(len(m.keys) - 1, 0))
+        frequent = m.keys[at] == block.keys if len(m.keys) else np.zeros(len(block.keys), bool)
+        base = np.where(frequent, m.base(m.counts[at] if len(m.keys) else 0), 0.0)
+        if m.least <= 1:
+            base[~frequent] = m.base(np.array(0))
+        per_text = lambda values: np.bincount(block.word_text, values[block.word], n)
+        yield _rows(row, None, np.bincount(block.word_text, minlength=n) + 1,
+                    per_text(frequent.astype(float)) + (m.texts > 0), per_text(base) + m.base(np.array(m.texts)))
+        if m.least > 1:
+            rare = np.flatnonzero(~frequent[block.word])
+            yield _rows(row[block.word_text[rare]], block.keys[block.word[rare]])
+    grams = np.unique(np.concatenate([values for values, _, _ in found]))
+    place, _ = after_rare(m.frequent, grams, parts)
+    known = np.ones(len(grams), bool)
+    known[place] = False
+    chance = np.zeros(len(grams))
+    chance[place] = np.concatenate([np.zeros(0, np.float32), *chances])
+    chance[known] = m.trie.log_chances(grams[known])
+    score = np.zeros(len(texts))
+    for values, which, text in found:
+        score += np.bincount(text, chance[np.searchsorted(grams, values)][which], len(texts))
+    yield _rows(rows, None, score=score)
+
+
 def _rows(row: np.ndarray, key: np.ndarray | None, n_tokens: np.ndarray | int = 0, n_known: np.ndarray | int = 0,
           base: np.ndarray | float = 0.0, score: np.ndarray | float = 0.0) -> pa.RecordBatch:
     spread = lambda x, kind: np.broadcast_to(x, len(row)).astype(kind)
@@ -432,19 +477,19 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     sent = context.broadcast(fit(counts, frequent))
     model = sent.value
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = max(parts, -(-size // RARE_BLOCK))
-    after_rare = (numbered.select("row", "text", "held_out").mapInArrow(_rare(lambda: sent.value, blocks), RARE)
-                  .repartitionById(blocks, F.col("part")).mapInArrow(_rare_scored(lambda: sent.value), "row long, score double"))
-    parts = store(numbered.select("row", "text").mapInArrow(
-        _scored(lambda: sent.value),
+    tasks = max(parts, -(-size // RARE_BLOCK))
+    blocks = store(numbered.select("row", "text", "held_out").mapInArrow(_blocks, BLOCKS), "text-blocks", compression="zstd")
+    chances = (blocks.mapInArrow(_sequences(lambda: sent.value, tasks), SEQUENCES)
+               .repartitionById(tasks, F.col("part")).mapInArrow(_chances(lambda: sent.value), CHANCES))
+    parts = store(blocks.select("block", F.lit(-1).alias("part"), "texts").unionByName(chances, allowMissingColumns=True)
+                  .repartition(tasks, "block").sortWithinPartitions("block", "part").mapInArrow(
+        _scored(lambda: sent.value, tasks),
         "row long, key long, n_tokens long, n_known long, base_score double, score double"), "scores")
     rare = (parts.where("key is not null").select("row", "key")
             .join(counts.where(F.col("is_word") & (F.col("n") < model.least)).select("key", "n"), "key", "left"))
     c = F.coalesce("n", F.lit(0))
     floor = F.lit(model.tokens + 0.1 * (model.distinct + 1))
-    none = [F.lit(0).cast("long").alias(x) for x in ("n_tokens", "n_known")]
     sums = (parts.where("key is null").drop("key")
-            .unionByName(after_rare.select("row", *none, F.lit(0.0).alias("base_score"), "score"))
             .unionByName(rare.select("row", F.lit(0).cast("long").alias("n_tokens"), (c > 0).cast("long").alias("n_known"),
                                      F.log10((c + F.lit(0.1)) / floor).alias("base_score"), F.lit(0.0).alias("score")))
             .groupBy("row").agg(*[F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score")]))
