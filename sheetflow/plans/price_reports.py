@@ -160,8 +160,13 @@ def _sheet(spark, tables_dir, sheet: str) -> DataFrame:
 
 def weekly_state_product_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean weekly state-level resale price per product over every loaded workbook."""
-    rows = _sheet(spark, tables_dir, "ESTADOS").where(
-        F.col("data_inicial").isNotNull() & F.col("estado").isNotNull()
+    return weekly_state_prices(price_rows(spark, tables_dir))
+
+
+def weekly_state_prices(rows: DataFrame) -> DataFrame:
+    """The mean price of each week, state and product among the state sheets' ``rows``."""
+    rows = rows.where(
+        (F.col("_sheet") == "ESTADOS") & F.col("data_inicial").isNotNull() & F.col("estado").isNotNull()
         & F.col("produto").isNotNull() & F.col("preco_medio_revenda").isNotNull())
     return rows.groupBy("data_inicial", "estado", "produto").agg(
         F.avg("preco_medio_revenda").alias("avg_price"),
