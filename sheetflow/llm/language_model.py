@@ -422,7 +422,7 @@ def _block_scores(m: Model, first: int, texts: pa.Array, chances: list[np.ndarra
     data, offsets = utf8(texts)
     rows = first + np.arange(len(texts))
     found = []
-    for lo, hi in pieces(offsets):
+    for lo, hi in pieces(offsets, BLOCK):
         cut, n, row = offsets[lo:hi + 1], hi - lo, rows[lo:hi]
         block = text_block(data[cut[0]:cut[-1]], cut - cut[0])
         values, which, place = runs(block.grams)
@@ -438,7 +438,8 @@ def _block_scores(m: Model, first: int, texts: pa.Array, chances: list[np.ndarra
         if m.least > 1:
             rare = np.flatnonzero(~frequent[block.word])
             yield _rows(row[block.word_text[rare]], block.keys[block.word[rare]])
-    grams = np.unique(np.concatenate([values for values, _, _ in found]))
+    grams = np.sort(np.concatenate([values for values, _, _ in found]))
+    grams = grams[np.append(True, grams[1:] != grams[:-1])]
     place, _ = after_rare(m.frequent, grams, parts)
     known = np.ones(len(grams), bool)
     known[place] = False
