@@ -107,6 +107,12 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The sorted values in ``keys``, each once."""
+    keys = np.sort(keys)
+    return keys[np.append(keys[:1] == keys[:1], keys[1:] != keys[:-1])]
+
+
 class Frequent:
     """The frequent contexts of each order; the shorter contexts in a frequent one are frequent, too."""
 
@@ -360,8 +366,10 @@ def _sequences(model: Callable[[], Model], parts: int) -> Callable:
                 for lo, hi in pieces(offsets, BLOCK):
                     cut = offsets[lo:hi + 1]
                     block = text_block(data[cut[0]:cut[-1]], cut - cut[0], located=False)
-                    values, which, place = runs(block.grams)
-                    found.append((values, np.bincount(which, learnt[lo:hi][block.gram_text[place]]).astype(np.int64)))
+                    training = learnt[lo:hi][block.gram_text]
+                    found.append(np.unique(block.grams[training], return_counts=True))
+                    others = distinct(block.grams[~training])
+                    found.append((others, np.zeros(len(others), np.int64)))
                 grams, counts = _summed(*(np.concatenate(x) for x in zip(*found)))
                 place, to = after_rare(m.frequent, grams, parts)
                 grams, counts = grams[place], counts[place].astype(np.uint32)
@@ -438,8 +446,7 @@ def _block_scores(m: Model, first: int, texts: pa.Array, chances: list[np.ndarra
         if m.least > 1:
             rare = np.flatnonzero(~frequent[block.word])
             yield _rows(row[block.word_text[rare]], block.keys[block.word[rare]])
-    grams = np.sort(np.concatenate([values for values, _, _ in found]))
-    grams = grams[np.append(True, grams[1:] != grams[:-1])]
+    grams = distinct(np.concatenate([values for values, _, _ in found]))
     place, _ = after_rare(m.frequent, grams, parts)
     known = np.ones(len(grams), bool)
     known[place] = False
