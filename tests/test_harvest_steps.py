@@ -43,6 +43,14 @@ def test_links_are_found_kept_and_resolved(pages):
     assert {r.page_id for r in price_links(crawled(pages)).collect()} == {1}
 
 
+def test_pages_of_one_file_are_parsed_by_many_tasks(spark):
+    ship_package(spark)
+    pages = spark.range(64).coalesce(1).selectExpr("id as page_id", "'http://p.example/' as url", "'<a href=x>' as html")
+    found = L.extract_links(pages).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.page_id for r in found) == list(range(64))
+    assert len({r.task for r in found}) > 4
+
+
 def test_first_working_link_of_each_file_is_landed_once(spark, pages):
     day = lambda d: datetime(2023, 1, d)
     responses = spark.createDataFrame([
