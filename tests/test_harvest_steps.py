@@ -75,7 +75,9 @@ def test_sheets_are_stacked_by_name_in_order_of_first_sight(files):
     day = datetime(2023, 2, 1)
     assert sorted(map(tuple, frame.typed.select("_path", "_row", "data", "preco_medio", "x").collect()), key=str) == sorted(
         [("a", 11, day, None, None), ("a", 12, day, 7.0, None), ("b", 11, None, 1.0, None)], key=str)
-    assert "EvalPython" not in frame.typed._jdf.queryExecution().optimizedPlan().toString()  # names are folded once a sheet
+    plan = frame.typed._jdf.queryExecution().optimizedPlan().toString()
+    assert "EvalPython" not in plan  # names are folded once a sheet
+    assert plan.count("array_position(") == 1  # and looked up in one expression, however many columns there are
     assert {(r.raw, r.name) for r in widen.header_pairs(workbooks.data_rows(rows), "slug", "name").collect()} == {
         ("Preço-Médio", "pre_o_m_dio"), ("X", "x"), ("DATA", "data"), ("preco medio", "preco_medio")}
 
