@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sheetflow.functions import udfs
+from sheetflow.functions import udfs, xlsx
 from sheetflow.functions.names import unique_names
 from sheetflow.plans import price_reports, prices, revenue_reports
 from sheetflow.session import ship_package
@@ -91,6 +91,25 @@ def test_damaged_files_are_rejects_and_others_load(files):
     assert {r.path: r.ok for r in opened.collect()} == {"good": True, "locked": False}
 
 
+def test_cells_keep_their_place_and_dates_are_converted_once(monkeypatch):
+    sheet = (f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData><x:row r="2"><x:c r="B2" s="0"><x:v>44927</x:v></x:c><x:c r="D2" t="inlineStr"><x:is>'
+             '<x:r><x:t>a&amp;</x:t></x:r><x:r><x:t>b</x:t></x:r><x:rPh><x:t>spoken</x:t></x:rPh></x:is></x:c><x:c t="str"><x:v>NA</x:v></x:c></x:row>'
+             '<x:row><x:c s="0"><x:v>44927</x:v></x:c><x:c><x:v>007</x:v></x:c><x:c><x:v>.50</x:v></x:c><x:c t="b"><x:v>1</x:v></x:c></x:row>'
+             '</x:sheetData></x:worksheet>')
+    package = io.BytesIO(workbook([["x"]]))
+    with zipfile.ZipFile(package) as old, zipfile.ZipFile(out := io.BytesIO(), "w") as new:
+        for name in old.namelist():
+            new.writestr(name, sheet if name == "xl/s0.xml" else old.read(name))
+    calls, convert = [], xlsx.serial_to_datetime
+    monkeypatch.setattr(xlsx, "serial_to_datetime", lambda *a: calls.append(a) or convert(*a))
+    book = xlsx.Workbook(out.getvalue())
+    monkeypatch.setattr(book, "date_styles", lambda: {0})
+    _, rows = xlsx.sheet_table(book.physical_rows(0), 0)
+    day = "2023-01-01 00:00:00"
+    assert list(rows) == [(2, [None, day, None, "a&b"], [0, 5, 0, 1]), (3, [day, "7", "0.5", "True"], [5, 2, 3, 4])]
+    assert len(calls) == 1
+
+
 def test_names_stay_unique_and_malformed_links_are_null(spark):
     assert unique_names(["a_2", "a", "a", "", "col_3"]) == ["a_2", "a", "a_3", "col_3", "col_3_2"]
     links = spark.createDataFrame([("http://a.example/x/", "http://[link]/x"), ("http://a.example/x/", "y")], "b string, h string")
