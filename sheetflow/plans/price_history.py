@@ -105,7 +105,9 @@ def curate(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
                        number("preco_maximo_revenda").alias("high"), F.col("preco_medio_revenda").rlike(r"^\d+,\d+$").alias("comma"))
     reason = (F.when(F.col("data_inicial").isNull(), "no first day").when(F.col("produto").isNull(), "no product")
               .when(F.col("price").isNull(), "no average price"))
-    judged = read.withColumn("reason", reason)
+    out = new_run_dir(sheet_rows.sparkSession, "judged-prices")  # both results read it, so that cells are put in columns once
+    read.withColumn("reason", reason).write.parquet(out)
+    judged = sheet_rows.sparkSession.read.parquet(out)
     merged = (judged.where("reason is null").groupBy(*REPORT)
               .agg(F.avg("price").alias("price"), F.min("low").alias("lowest"), F.max("high").alias("highest"),
                    F.count("*").alias("reports"), F.count_if("comma").alias("repaired")))

@@ -42,3 +42,8 @@ def test_reports_are_merged_and_unusable_rows_kept_apart(files):
         ("S0", day, "SP", None, "GAS", pytest.approx(17.5 / 3), 5.0, None, 3, 2), ("S0", day, None, None, "GAS", 7.0, 1.0, None, 1, 0)], key=str)
     assert sorted((r._path, r._row, r.reason) for r in unusable.collect()) == [
         ("a", 15, "no first day"), ("a", 16, "no average price"), ("a", 17, "no product")]
+
+
+def test_rows_are_judged_once_for_both_results(files):
+    merged, unusable = H.curate(workbooks.read_sheets(files({"a": book("a", 2)}), 9))
+    assert merged.inputFiles() and sorted(merged.inputFiles()) == sorted(unusable.inputFiles())
