@@ -110,6 +110,24 @@ def test_cells_keep_their_place_and_dates_are_converted_once(monkeypatch):
     assert len(calls) == 1
 
 
+@pytest.mark.parametrize("cell, plain", [
+    ('<c r="C3" t="str"><v>x</v></c>', True), ('<c r="C3" t="str"><v>a&amp;b</v></c>', False),
+    ('<c r="C3"><f>1+1</f><v>2</v></c>', False), ('<!-- <row> --><c r="C3"><v>5</v></c>', False)])
+def test_plain_sheets_need_no_parser_and_have_the_same_rows(monkeypatch, cell, plain):
+    sheet = (f'<worksheet xmlns="{MAIN}"><cols><col min="1" max="3"/></cols><sheetData><row r="1" spans="1:3"/><row spans="1:3" r="3">'
+             f'<c r="A3"><v>007</v></c><c r="B3" s="1"/>{cell}</row><row><c><v>.50</v></c></row></sheetData></worksheet>')
+    package = io.BytesIO(workbook([["x"]]))
+    with zipfile.ZipFile(package) as old, zipfile.ZipFile(out := io.BytesIO(), "w") as new:
+        for name in old.namelist():
+            new.writestr(name, sheet if name == "xl/s0.xml" else old.read(name))
+    book, parsed, parse = xlsx.Workbook(out.getvalue()), [], xlsx.Workbook._row_cells
+    monkeypatch.setattr(xlsx.Workbook, "_row_cells", lambda *a: parsed.append(a) or parse(*a))
+    rows = book.physical_rows(0)
+    assert bool(parsed) != plain
+    assert rows == book._rows(parse(book, "xl/s0.xml"))
+    assert [len(texts) for texts, _ in rows] == [0, 0, 3, 1]
+
+
 def test_names_stay_unique_and_malformed_links_are_null(spark):
     assert unique_names(["a_2", "a", "a", "", "col_3"]) == ["a_2", "a", "a_3", "col_3", "col_3_2"]
     links = spark.createDataFrame([("http://a.example/x/", "http://[link]/x"), ("http://a.example/x/", "y")], "b string, h string")
