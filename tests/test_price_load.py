@@ -128,6 +128,13 @@ def test_plain_sheets_need_no_parser_and_have_the_same_rows(monkeypatch, cell, p
     assert [len(texts) for texts, _ in rows] == [0, 0, 3, 1]
 
 
+def test_a_decoding_task_gets_few_megabytes(spark):
+    tasks = 4 * spark.sparkContext.defaultParallelism + 4
+    files = spark.range(4 * tasks).select(F.col("id").cast("string").alias("path"), F.expr("cast(repeat('x', 1 << 20) as binary)").alias("content"))
+    assert f"hashpartitioning(path#" in (plan := workbooks._spread(files)._jdf.queryExecution().toString())
+    assert f", {tasks})" in plan
+
+
 def test_names_stay_unique_and_malformed_links_are_null(spark):
     assert unique_names(["a_2", "a", "a", "", "col_3"]) == ["a_2", "a", "a_3", "col_3", "col_3_2"]
     links = spark.createDataFrame([("http://a.example/x/", "http://[link]/x"), ("http://a.example/x/", "y")], "b string, h string")
