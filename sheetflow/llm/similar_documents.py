@@ -289,7 +289,8 @@ def similarity_classes(docs: DataFrame, threshold: float = 0.8, recall: float =
     members = groups.join(texts, groups.node == texts.row).select("row", F.col("component").alias("group"), "copies")
     sets = (numbered.select("row", "text").join(members, "row")
             .mapInArrow(_shingle_sets, "row long, group long, copies long, shingles binary"))
-    exact = store(in_blocks(sets.join(sizes.withColumnRenamed("component", "group"), "group"), "group", bucket_size)
+    # A task's matrices grow with the square of the block, so whole sets meet in smaller blocks than sketches.
+    exact = store(in_blocks(sets.join(sizes.withColumnRenamed("component", "group"), "group"), "group", bucket_size // 2)
                   .repartition("group", "lower", "upper").sortWithinPartitions("group", "lower", "upper")
                   .mapInArrow(_exact_links(threshold), "row long, key long, links long"), "links")
     memberships = exact.select(F.col("row").alias("node"), "key").distinct()

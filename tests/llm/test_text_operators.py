@@ -51,6 +51,13 @@ def test_large_buckets_are_compared_in_blocks(stored, prose):
     assert [tuple(r) for r in found.select("links").distinct().collect()] == [(59,)]
 
 
+def test_whole_sets_meet_in_smaller_blocks_than_sketches(monkeypatch, stored, prose):
+    blocks, deal = {}, similar_documents.in_blocks
+    monkeypatch.setattr(similar_documents, "in_blocks", lambda rows, key, block: blocks.update({key: block}) or deal(rows, key, block))
+    similar_documents.similarity_classes(stored([(i, prose(i, 40), "en", "a", 0) for i in range(3)]))
+    assert 2 * blocks["group"] <= blocks["path"]
+
+
 def removed(docs: list[tuple], length: int) -> Counter:
     seen, out = set(), Counter()
     for doc_id, text in docs:
