@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from sheetflow.llm.similar_documents import group_starts, whole_groups
 from sheetflow.llm.storage import documents, free_name, store
-from sheetflow.llm.text_arrays import U64, SpanHashes, mix, pieces, utf8
+from sheetflow.llm.text_arrays import SMALL, U64, SpanHashes, mix, pieces, utf8
 
 PIECE = 32
 #: Surroundings of one piece within a block of texts from which on its rows are spread over tasks.
@@ -89,7 +89,7 @@ def _first_digits(length: int) -> Callable:
             data, offsets = utf8(batch["text"])
             for a, b in pieces(offsets, 8 << 20):
                 found = []
-                for lo, hi in pieces(offsets[a:b + 1]):
+                for lo, hi in pieces(offsets[a:b + 1], SMALL):
                     part = offsets[a + lo:a + hi + 1]
                     runs = neighbour_runs(data[part[0]:part[-1]], part - part[0], length)
                     found.append({**runs, "text": runs["text"] + a + lo})
@@ -200,9 +200,11 @@ def repeated_spans(numbered: DataFrame, length: int) -> DataFrame:
             .groupBy("row").agg(F.collect_list("span").alias("spans")))
 
 
-@F.pandas_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
-                            T.StructField("n_spans", T.LongType())]))
-def _cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+_CUT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
+                     T.StructField("n_spans", T.LongType())])
+
+
+def _cut_spans(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for content, packed in zip(text, spans):
         content = content.encode()
@@ -219,10 +221,23 @@ def _cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
 
-def without_repeats(docs: DataFrame, length: int = 100, cut: str = "cut") -> DataFrame:
+@F.pandas_udf(_CUT)
+def _cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    return _cut_spans(text, spans)
+
+
+@F.pandas_udf(_CUT)
+def _cut_readable(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    found = _cut_spans(text, spans)
+    found["kept"] = [kept.decode("utf-8", "ignore").encode() for kept in found["kept"]]
+    return found
+
+
+def without_repeats(docs: DataFrame, length: int = 100, cut: str = "cut", readable: bool = False) -> DataFrame:
     """``docs`` (``doc_id, text`` and any others) with the struct column ``cut``.
 
-    ``cut`` holds the bytes kept, the number of bytes removed and of removed runs.  A null text
+    ``cut`` holds the bytes kept, the number of bytes removed and of removed runs.  With ``readable``,
+    the bytes kept leave out what is left of characters cut in half.  A null text
     is empty; texts below ``length`` bytes never change.  Of repeated rows the first in scan
     order keeps its text, also when doc_id is repeated; null doc_ids rank last.  ``docs`` has
     to be a stored table, so that its rows are numbered alike on every read.
@@ -232,7 +247,7 @@ def without_repeats(docs: DataFrame, length: int = 100, cut: str = "cut") -> Dat
     found = repeated_spans(numbered.select(
         F.col(row).alias("row"), F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), text.alias("text")), length)
     return (numbered.join(found.select(F.col("row").alias(row), F.col("spans").alias(spans)), row, "left")
-            .withColumn(cut, _cut(text, F.col(spans))).drop(row, spans))
+            .withColumn(cut, (_cut_readable if readable else _cut)(text, F.col(spans))).drop(row, spans))
 
 
 def trimmed_documents(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -241,19 +256,14 @@ def trimmed_documents(docs: DataFrame, length: int = 100) -> DataFrame:
     ``n_chars`` follows the text; other columns are kept as they are.
     """
     cut = free_name(docs, "_cut")
-    text, changed = _readable(F.col(f"{cut}.kept")), F.col(f"{cut}.n_removed") > 0
-    return (without_repeats(docs, length, cut)
+    text, changed = F.col(f"{cut}.kept").cast("string"), F.col(f"{cut}.n_removed") > 0
+    return (without_repeats(docs, length, cut, readable=True)
             .withColumn("text", F.when(changed, text).otherwise(F.col("text")))
             .withColumn("n_chars", F.when(changed, F.length("text").cast("long"))
                         .otherwise(F.col("n_chars")))
             .select(docs.columns))
 
 
-@F.pandas_udf(T.StringType())
-def _readable(kept: pd.Series) -> pd.Series:
-    return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
-
-
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that start earlier."""
     return without_repeats(documents(spark, tables_dir)).select(

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetflow.llm.storage import documents, free_name, store
-from sheetflow.llm.text_arrays import U64, mix, pieces, shingles, utf8
+from sheetflow.llm.text_arrays import SMALL, U64, mix, pieces, shingles, utf8
 from sheetflow.operators.components import connected_components
 
 COORDINATES = 128
@@ -135,7 +135,7 @@ def _sketched(threshold: float, runs: int) -> Callable:
     def task(batches: Iterator[pa.RecordBatch], size: int = 5) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            for lo, hi in pieces(offsets):
+            for lo, hi in pieces(offsets, SMALL):
                 part = offsets[lo:hi + 1]
                 hashes, first = shingles(data[part[0]:part[-1]], part - part[0], size)
                 drawn = sketch(hashes, first)
@@ -200,7 +200,7 @@ def _likely_links(least: float) -> Callable:
 def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int = 5) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = utf8(batch["text"])
-        for lo, hi in pieces(offsets):
+        for lo, hi in pieces(offsets, SMALL):
             part = offsets[lo:hi + 1]
             hashes, first = shingles(data[part[0]:part[-1]], part - part[0], size)
             sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]

@@ -13,6 +13,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -58,6 +59,16 @@ def test_whole_sets_meet_in_smaller_blocks_than_sketches(monkeypatch, stored, pr
     assert 2 * blocks["group"] <= blocks["path"]
 
 
+def test_sketches_are_made_from_small_pieces_of_text(monkeypatch, prose):
+    sizes, hashed = [], similar_documents.shingles
+    monkeypatch.setattr(similar_documents, "shingles", lambda data, *rest: sizes.append(len(data)) or hashed(data, *rest))
+    texts = [prose(i, 3000) for i in range(50)]
+    batch = pa.record_batch({"row": range(50), "doc_id": range(50), "copy_key": texts, "text": texts})
+    found = list(similar_documents._sketched(0.8, 1)(iter([batch])))
+    assert sum(b.num_rows for b in found) == 50 and sum(sizes) == sum(len(t.encode()) for t in texts) > 1 << 19
+    assert max(sizes) <= 1 << 18
+
+
 def removed(docs: list[tuple], length: int) -> Counter:
     seen, out = set(), Counter()
     for doc_id, text in docs:
@@ -83,6 +94,14 @@ def test_repeated_passages_match_a_scan(stored, prose, monkeypatch, many):
     assert Counter((r[0], r[1], bytes(r[2])) for r in found) == removed([r[:2] for r in rows], 100)
 
 
+def test_trimmed_texts_hold_whole_characters_after_one_python_step(stored):
+    passage = "".join(f"{i:03}" for i in range(50))
+    # The second bytes of both first letters are equal, so the repeat starts inside a letter.
+    found = repeated_passages.trimmed_documents(stored([(0, "ã" + passage, "en", "a", 151), (1, "£" + passage + "é", "en", "a", 152)]))
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.text, r.n_chars) for r in found.collect()) == [(0, "ã" + passage, 151), (1, "é", 1)]
+
+
 def test_bpe_is_exact_and_decodes(odd_documents):
     path = byte_bpe.rank_file()
     ranks = byte_bpe.Vocabulary(open(path, "rb").read()).ranks
