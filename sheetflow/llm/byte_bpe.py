@@ -1,7 +1,6 @@
 """Byte-level BPE with a queue of merge ranks, exact for given ranks and split pattern.
 
-All pre-tokens of a block of text that were not met before are merged together, end to end in one
-linked list of tokens.  Every neighbouring pair that can merge waits in the bucket of its rank.  A
+The distinct pre-tokens of a block of text are merged together, end to end in one linked list of tokens.  Every neighbouring pair that can merge waits in the bucket of its rank.  A
 two-level bitmap marks the buckets in use, so the lowest rank is found with two find-first-set steps
 however much text is queued.  A bucket is merged as a whole; entries whose pair has changed meanwhile
 are skipped, and where pairs overlap, the left one wins.  Merging only makes pairs of higher ranks, as
@@ -13,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,8 @@ from sheetflow.llm.text_arrays import pieces, utf8
 #: How texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF = 256
-#: Bytes of text that are encoded together, and pre-tokens whose ids a worker keeps.
-BLOCK = 2 << 20
-HELD = 120_000
-#: Longer pre-tokens are not kept.
-LONG = 64
+#: Bytes of text that are encoded together.  Nothing is kept from one block to the next.
+BLOCK = 4 << 20
 
 
 class RankQueue:
@@ -74,7 +72,7 @@ class Merger:
     """Merges many pre-tokens at once; a pair of tokens is one number, its rank is looked up in a sorted array."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._bytes = np.full(256, -1, np.int64)
+        self._bytes = np.full(256, -1, np.int32)
         for token, rank in ranks.items():
             if len(token) == 1:
                 self._bytes[token[0]] = rank
@@ -87,25 +85,27 @@ class Merger:
                 if left is not None and right is not None:
                     pairs[left * (self._gap + 1) + right] = rank
         self._pairs = np.array(sorted(pairs), np.int64)
-        self._ranks = np.array([pairs[key] for key in self._pairs.tolist()], np.int64)
+        self._ranks = np.array([pairs[key] for key in self._pairs.tolist()], np.int32)
+        self._first = self._rank(np.repeat(self._bytes, 256), np.tile(self._bytes, 256)).reshape(256, 256)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, -1 for those that do not merge."""
-        keys = left * (self._gap + 1) + right
+        keys = left * np.int64(self._gap + 1) + right
         at = np.minimum(np.searchsorted(self._pairs, keys), len(self._pairs) - 1)
-        return np.where(self._pairs[at] == keys, self._ranks[at], -1)
+        return np.where(self._pairs[at] == keys, self._ranks[at], np.int32(-1))
 
     def __call__(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of the pre-tokens, end to end, and where those of each one end."""
         sizes = np.array([len(piece) for piece in pieces])
         n = int(sizes.sum()) + len(pieces)
         ends = np.cumsum(sizes + 1) - 1
-        token = np.full(n, self._gap)
         text = np.ones(n, bool)
         text[ends] = False
-        token[text] = self._bytes[np.frombuffer(b"".join(pieces), np.uint8)]
-        following, before = np.arange(1, n + 1), np.arange(-1, n - 1)
-        pair = np.append(self._rank(token[:-1], token[1:]), -1)
+        content = np.zeros(n, np.uint8)
+        content[text] = np.frombuffer(b"".join(pieces), np.uint8)
+        token = np.where(text, self._bytes[content], np.int32(self._gap))
+        following, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
+        pair = np.append(np.where(text[:-1] & text[1:], self._first[content[:-1], content[1:]], np.int32(-1)), np.int32(-1))
         queue = RankQueue()
         start = np.flatnonzero(pair >= 0)
         queue.push(pair[start], start)
@@ -144,8 +144,6 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self._merged = Merger(self.ranks)
         self._split = regex.compile(PATTERN).findall
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, content: bytes) -> Vocabulary:
@@ -155,33 +153,35 @@ class Vocabulary:
             cls._loaded[key] = cls(content)
         return cls._loaded[key]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text.  Those of up to twice ``HELD`` pre-tokens are kept for later texts."""
-        if len(self._recent) >= HELD:
-            self._recent, self._older = {}, self._recent
-        split = [self._split(text) for text in texts]
-        known, new = self._recent, {}
-        for piece in set().union(*split).difference(known):
-            if piece in self._older:
-                known[piece] = self._older[piece]
-            else:
-                content = piece.encode()
-                if content in self.ranks:
-                    known[piece] = self.ranks[content].to_bytes(4, "little")
-                else:
-                    new[piece] = content
-        if new:
-            ids, ends = self._merged(list(new.values()))
-            content, cuts = ids.astype("<u4").tobytes(), (4 * ends).tolist()
-            known.update(zip(new, map(content.__getitem__, map(slice, [0, *cuts], cuts))))
-        found = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
-        for piece in new:
-            if len(piece) >= LONG:
-                del known[piece]
-        return found
-
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def encode(self, texts: list[str], id_bytes: int = 4) -> list[bytes]:
+        """The ids of each text, as little-endian unsigned integers of ``id_bytes`` bytes."""
+        number = defaultdict(count().__next__)
+        split = [np.fromiter(map(number.__getitem__, self._split(text)), np.int32) for text in texts]
+        ids, ends = self._ids(list(number))
+        size = np.diff(ends, prepend=0)
+        piece = np.concatenate([*split, np.zeros(0, np.int32)])
+        last = np.cumsum(size[piece])
+        at = np.repeat((ends[piece] - last).astype(np.int32), size[piece])
+        at += np.arange(len(at), dtype=np.int32)
+        content = ids[at].astype(f"<u{id_bytes}").tobytes()
+        cuts = (id_bytes * np.append(0, last)[np.cumsum([0, *map(len, split)])]).tolist()
+        return [content[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct pre-tokens, end to end, and where those of each one end."""
+        contents = [piece.encode() for piece in pieces]
+        ids = np.array([self.ranks.get(content, -1) for content in contents], np.int32)
+        parts = np.flatnonzero(ids < 0)
+        size = np.ones(len(ids), np.int64)
+        if len(parts):
+            merged, ends = self._merged([contents[i] for i in parts])
+            size[parts] = np.diff(ends, prepend=0)
+            ids = np.repeat(ids, size)
+            ids[ids < 0] = merged
+        return ids, np.cumsum(size)
+
+    def decode(self, ids: bytes, id_bytes: int = 4) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, f"<u{id_bytes}").tolist()))
 
 
 def with_ids(docs: DataFrame, path: str, decoded: bool = False, id_bytes: int = 4) -> DataFrame:
@@ -201,10 +201,8 @@ def with_ids(docs: DataFrame, path: str, decoded: bool = False, id_bytes: int =
             _, offsets = utf8(batch["text"])
             for lo, hi in pieces(offsets, BLOCK):
                 part = batch.slice(lo, hi - lo)
-                ids = own.encode([text or "" for text in part["text"].to_pylist()])
-                found = [ids, [own.decode(i) for i in ids]] if decoded else [ids]
-                if id_bytes != 4:
-                    found[0] = [np.frombuffer(i, "<u4").astype(f"<u{id_bytes}").tobytes() for i in ids]
+                ids = own.encode([text or "" for text in part["text"].to_pylist()], id_bytes)
+                found = [ids, [own.decode(i, id_bytes) for i in ids]] if decoded else [ids]
                 yield pa.record_batch([*part.columns, *(pa.array(f, pa.binary()) for f in found)],
                                       [*part.schema.names, *added])
 

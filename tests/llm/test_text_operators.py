@@ -102,6 +102,17 @@ def test_trimmed_texts_hold_whole_characters_after_one_python_step(stored):
     assert sorted((r.doc_id, r.text, r.n_chars) for r in found.collect()) == [(0, "ã" + passage, 151), (1, "é", 1)]
 
 
+def test_encoding_keeps_no_text_between_blocks(prose):
+    vocabulary = byte_bpe.Vocabulary(open(byte_bpe.rank_file(), "rb").read())
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    held = lambda: sum(len(v) for v in vars(vocabulary).values() if isinstance(v, dict))
+    before, texts = held(), ["", *(prose(i, 50) + f" xq{i}zj" for i in range(20)), ""]
+    for size in (2, 4):
+        found = vocabulary.encode(texts, size)
+        assert [np.frombuffer(ids, f"<u{size}").tolist() for ids in found] == [known.encode_ordinary(t) for t in texts]
+    assert vocabulary.encode([]) == [] and held() == before
+
+
 def test_bpe_is_exact_and_decodes(odd_documents):
     path = byte_bpe.rank_file()
     ranks = byte_bpe.Vocabulary(open(path, "rb").read()).ranks
