@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +102,12 @@ def test_reports_keep_null_groups(spark):
                                     "c_d_uf long, month timestamp_ntz, setor string, valor_r double")
     assert sorted(map(tuple, revenue_reports.sector_mix(sectors).collect()), key=str) == sorted(
         [(None, 2024, "a", 0.008, 0.5), (None, 2024, None, 0.008, 0.5), (1, 2024, "a", 5.0, 1.0)], key=str)
+
+
+def test_pages_and_links_are_read_by_tasks_of_their_own(spark):
+    page = '<a href="b/resumo_semanal_lpc_2022-01.xlsx">made up for the test</a>'
+    ship_package(spark)
+    found = price_links(spark.createDataFrame([(1, "https://example.org/a/", page)], "page_id long, url string, html string"))
+    steps = re.findall("ArrowEvalPython|Exchange", found._jdf.queryExecution().executedPlan().toString())
+    assert steps == ["ArrowEvalPython", "Exchange", "ArrowEvalPython", "Exchange"]
+    assert [r.url for r in found.collect()] == ["https://example.org/a/b/resumo_semanal_lpc_2022-01.xlsx"]
