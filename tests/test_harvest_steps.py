@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
