@@ -9,17 +9,20 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from sheetflow.llm import (byte_bpe, language_model, phrase_fingerprints, quality_classifier, quality_rules,
                            repeated_passages, similar_documents, source_mix, training_order, warc_archive)
+from sheetflow.llm.text_arrays import utf8
 from sheetflow.session import new_run_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -113,6 +116,30 @@ def test_encoding_keeps_no_text_between_blocks(prose):
     assert vocabulary.encode([]) == [] and held() == before
 
 
+def test_bpe_merges_short_words_without_the_queue(monkeypatch, prose):
+    vocabulary = byte_bpe.Vocabulary(open(byte_bpe.rank_file(), "rb").read())
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    pops, pop = [], byte_bpe.RankQueue.pop
+    monkeypatch.setattr(byte_bpe.RankQueue, "pop", lambda queue: pops.append(1) or pop(queue))
+    ids = lambda texts: [np.frombuffer(found, "<u4").tolist() for found in vocabulary.encode(texts)]
+    short = [prose(i, 500) for i in range(5)]
+    assert ids(short) == [known.encode_ordinary(t) for t in short] and not pops
+    draw = random.Random(4)
+    long = ["".join(draw.choices("etaoinshr", k=draw.randint(1, 2000))) for _ in range(100)]
+    assert ids(long) == [known.encode_ordinary(t) for t in long] and pops
+
+
+def test_pretokens_are_the_matches_of_the_pattern():
+    # Made-up texts: white space, quotes and characters of one to four bytes next to each other.
+    draw, signs = random.Random(5), "  \n\t'''ssttrevemlldSa1٣²é 　 ​\U0001f600́漢.-\x00\x1c\x85"
+    for _ in range(300):
+        texts = ["".join(draw.choices(signs, k=draw.randint(1, 12))) for _ in range(20)]
+        data, offsets = utf8(pa.array(texts))
+        start = [*byte_bpe.pretokens(data, offsets).tolist(), len(data)]
+        found = [data[a:b].tobytes().decode() for a, b in zip(start, start[1:])]
+        assert found == [piece for text in texts for piece in regex.findall(byte_bpe.PATTERN, text)]
+
+
 def test_bpe_is_exact_and_decodes(odd_documents):
     path = byte_bpe.rank_file()
     ranks = byte_bpe.Vocabulary(open(path, "rb").read()).ranks
